@@ -306,7 +306,7 @@ def check_unique(wh: Warehouse) -> DataFrame:
 def check_foreign_key(wh: Warehouse) -> DataFrame:
     """Child values with no parent, for the eight foreign keys."""
     t = wh.tables()
-    refs = [Reference(child, col, t[child], t[parent], pcol) for child, col, parent, pcol in FOREIGN_KEYS]
+    refs = [Reference(child, t[child], col, t[parent], pcol) for child, col, parent, pcol in FOREIGN_KEYS]
     return missing_parents(refs)
 
 
