@@ -8,7 +8,7 @@ DataFrames alike.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,11 +53,13 @@ HOUSING_COLUMNS = (
 )
 
 
-def health_rows(places: DataFrame, value_type: str = CRUDE) -> DataFrame:
+def health_rows(
+    places: DataFrame, value_type: str = CRUDE, extra: Sequence[str] = ()
+) -> DataFrame:
     """Rows of one value type with the health columns typed, before dropping.
 
     The value type is matched exactly (case and spaces count); the equality
-    filter reaches the Parquet scan.
+    filter reaches the Parquet scan.  ``extra`` raw columns are carried along.
     """
     return places.where(F.col("data_value_type") == F.lit(value_type)).select(
         normalize_fips("location_id").alias("county_fips"),
@@ -67,6 +69,7 @@ def health_rows(places: DataFrame, value_type: str = CRUDE) -> DataFrame:
         F.col("measure_id"),
         parse_number("data_value").alias("data_value"),
         F.col("data_value_type"),
+        *extra,
     )
 
 

@@ -38,7 +38,8 @@ def read_csv_by_header(
 
     Empty and missing fields read as null; spaces inside values are kept.
     A file lacking one of ``columns`` in its header fails the scan, and so
-    does a record wider than ``max_columns``.
+    does a record wider than ``max_columns``.  Validation and headers come
+    from one pass over the files; the data is a second pass.
     """
     width = max_columns + 1
     schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
@@ -48,7 +49,7 @@ def read_csv_by_header(
         .option("multiLine", True)
         .option("escape", '"')
         .option("encoding", encoding)
-        .option("mode", "FAILFAST")
+        .option("mode", "PERMISSIVE")
         .csv(path)
         .select(
             F.array(*[F.col(f"_c{i}") for i in range(width)]).alias("_fields"),
@@ -57,30 +58,32 @@ def read_csv_by_header(
         )
     )
     # One row per file: the record read first from that file is its header.
+    # The extra last column is a sentinel: a value there means a record wider
+    # than max_columns, which would otherwise lose fields silently.
     headers = raw.groupBy("_file").agg(
-        F.min_by("_fields", "_pos").alias("_header"), F.min("_pos").alias("_header_pos")
+        F.min_by("_fields", "_pos").alias("_header"),
+        F.min("_pos").alias("_header_pos"),
+        F.max(F.element_at("_fields", width).isNotNull()).alias("_too_wide"),
     )
-    missing = headers.select(
+    problems = headers.select(
         "_file",
+        "_too_wide",
         F.filter(
             F.array(*[F.lit(c) for c in columns]),
             lambda c: F.array_position(F.col("_header"), c) == 0,
         ).alias("_missing"),
-        (F.element_at("_header", width).isNotNull()).alias("_too_wide"),
     ).where((F.size("_missing") > 0) | F.col("_too_wide"))
-    bad = missing.limit(3).collect()
+    bad = problems.limit(3).collect()
     if bad:
         details = "; ".join(
-            f"{r['_file']}: missing {list(r['_missing'])}"
-            + (" (too many columns)" if r["_too_wide"] else "")
+            f"{r['_file']}: "
+            + (f"missing headers {list(r['_missing'])}" if r["_missing"] else "")
+            + (f" records wider than {max_columns} fields" if r["_too_wide"] else "")
             for r in bad
         )
-        raise ValueError(f"CSV header check failed: {details}")
+        raise ValueError(f"CSV check failed: {details}")
 
     data = raw.join(headers, "_file").where(F.col("_pos") != F.col("_header_pos"))
-    wide_rows = data.where(F.element_at("_fields", width).isNotNull()).limit(1).count()
-    if wide_rows:
-        raise ValueError(f"a CSV record has more than {max_columns} fields")
     picked = data.select(
         *[
             F.element_at(

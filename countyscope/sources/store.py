@@ -18,6 +18,7 @@ import time
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -75,13 +76,24 @@ def publish(spark: SparkSession, root: str, version: str, tables: Sequence[str])
     ).json(f"{root}/{MANIFESTS}/{version}")
 
 
+def find_latest_version(spark: SparkSession, root: str) -> str | None:
+    """Newest published version under ``root``, or None when nothing is published."""
+    try:
+        manifests = spark.read.schema(_MANIFEST_SCHEMA).json(f"{root}/{MANIFESTS}/*")
+        row = manifests.agg(F.max("version").alias("v")).first()
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return None
+        raise
+    return None if row is None else row["v"]
+
+
 def latest_version(spark: SparkSession, root: str) -> str:
     """Newest published version under ``root``; fails when there is none."""
-    manifests = spark.read.schema(_MANIFEST_SCHEMA).json(f"{root}/{MANIFESTS}/*")
-    row = manifests.agg(F.max("version").alias("v")).first()
-    if row is None or row["v"] is None:
+    version = find_latest_version(spark, root)
+    if version is None:
         raise FileNotFoundError(f"no published version under {root}")
-    return row["v"]
+    return version
 
 
 def write_table(

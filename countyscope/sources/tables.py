@@ -63,3 +63,51 @@ class RawSources:
     @property
     def crosswalk(self) -> DataFrame:
         return self._read(COC_COUNTY_CROSSWALK)
+
+
+def _text_schema(names: str) -> list:
+    from pyspark.sql import types as T
+
+    return [T.StructField(n, T.StringType()) for n in names.split()]
+
+
+def places_schema():
+    """Schema of the landed health extract (declared for streaming reads)."""
+    from pyspark.sql import types as T
+
+    return T.StructType(
+        _text_schema(
+            "year state_abbr state_desc location_name data_source category measure "
+            "data_value_unit data_value_type data_value data_value_footnote_symbol "
+            "data_value_footnote low_confidence_limit high_confidence_limit total_population "
+            "total_pop18plus location_id category_id measure_id data_value_type_id "
+            "short_question_text geolocation"
+        )
+        + [T.StructField("extracted_at", T.TimestampType())]
+    )
+
+
+def series_schema():
+    """Schema of the landed series documents (declared for streaming reads)."""
+    from pyspark.sql import types as T
+
+    obs = T.ArrayType(
+        T.StructType([T.StructField("date", T.StringType()), T.StructField("value", T.StringType())])
+    )
+    return T.StructType(
+        _text_schema("series_id title frequency units seasonal_adjustment observation_start")
+        + [T.StructField("last_updated", T.TimestampType()), T.StructField("observations", obs)]
+    )
+
+
+PLACES_TEXT_COLUMNS = tuple(f.name for f in places_schema().fields if f.name != "extracted_at")
+PIT_COLUMNS = (
+    "coc_number",
+    "coc_name",
+    "count_types",
+    "overall_homeless",
+    "sheltered_total_homeless",
+    "sheltered_es_homeless",
+    "sheltered_th_homeless",
+    "unsheltered_homeless",
+)

@@ -114,3 +114,29 @@ def test_job_matches_reference_sql(spark, request, name, scale):
     source_dir = request.getfixturevalue(scale)
     job, sql, ordered = CASES[name]
     compare(job(spark, source_dir), duck(source_dir), sql, ordered=ordered)
+
+
+def _incremental_cases():
+    from countyscope.plans import staging_sql
+    from countyscope.streaming import incremental_sql
+    from countyscope.streaming import jobs as stream_jobs
+
+    return {
+        "health_stream_stage": (stream_jobs.health_stream_stage, staging_sql.STAGE_HEALTH_SQL),
+        "series_stream_annualize": (
+            stream_jobs.series_stream_annualize,
+            staging_sql.ANNUALIZE_SERIES_SQL,
+        ),
+        "health_upsert_latest": (
+            stream_jobs.health_upsert_latest,
+            incremental_sql.HEALTH_UPSERT_LATEST_SQL,
+        ),
+    }
+
+
+@pytest.mark.parametrize(
+    "name", ["health_stream_stage", "series_stream_annualize", "health_upsert_latest"]
+)
+def test_incremental_job_ends_equal_to_batch(spark, medium_dir, name):
+    job, sql = _incremental_cases()[name]
+    compare(job(spark, medium_dir), duck(medium_dir), sql)
