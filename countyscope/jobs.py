@@ -68,9 +68,21 @@ class Pipeline:
     def crosswalk(self) -> DataFrame:
         return staging.stage_crosswalk(self.raw.crosswalk)
 
+    @cached_property
+    def health_grain(self) -> DataFrame:
+        """Health rows pre-aggregated per county, year and type, materialised.
+
+        The dimensions and the fact all read this small table, so the large
+        extract is scanned and shuffled once.  It is written to the shared
+        checkpoint folder, which also cuts the lineage back to the extract.
+        """
+        return store.materialize(warehouse.health_grain(self.health), "health_grain")
+
     @cached_property
     def warehouse(self) -> Warehouse:
-        return warehouse.build_warehouse(self.health, self.housing, self.counts, self.crosswalk)
+        return warehouse.build_warehouse(
+            self.health, self.housing, self.counts, self.crosswalk, grain=self.health_grain
+        )
 
     @cached_property
     def homeless(self) -> DataFrame:
@@ -170,7 +182,7 @@ def build_dim_county(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_dim_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Year dimension: county health years plus the count year."""
-    return warehouse.build_dim_year(Pipeline(spark, source_dir).health)
+    return Pipeline(spark, source_dir).warehouse.dim_year
 
 
 def build_dim_coc(spark: SparkSession, source_dir: str) -> DataFrame:

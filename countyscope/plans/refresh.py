@@ -3,9 +3,10 @@
 Parquet has no multi-table transaction, so the refresh never touches the
 published warehouse until everything is known to be good:
 
-1. The seven tables are built from staging and checkpointed to the shared
-   checkpoint folder (cutting lineage, so a lost executor recomputes from
-   the checkpoint rather than from the raw extracts).
+1. The seven tables are built from staging in dependency order, each
+   written once to a scratch folder under the shared checkpoint root
+   (cutting lineage, so a lost executor rereads them rather than
+   recomputing from the raw extracts).
 2. The four constraint checks run on the checkpointed tables; their counts
    per table are one small collected result.
 3. Only when no table has a violation are the tables written, facts
@@ -21,12 +22,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countyscope.operators.keys import with_sequential_id
+from countyscope.plans.staging import COUNT_YEAR
 from countyscope.plans.warehouse import (
     FACT_ID_ORDER,
     REFRESH_SCHEMA,
     TABLES,
     Warehouse,
-    build_warehouse,
+    build_bridge,
+    build_dim_coc,
+    build_fact_homelessness,
+    build_fact_housing,
+    dim_county_from_grain,
+    dim_year_from_grain,
+    fact_mental_health_from_grain,
+    health_grain,
     violations_by_table,
 )
 from countyscope.sources import store
@@ -83,6 +92,33 @@ def read_warehouse(spark: SparkSession, root: str) -> Warehouse:
     return Warehouse(**tables)
 
 
+def build_materialized(
+    health: DataFrame, housing: DataFrame, counts: DataFrame, crosswalk: DataFrame
+) -> Warehouse:
+    """Build the seven tables in dependency order, materialising each once.
+
+    The health grain is written first and the dimensions are written before
+    the bridge and facts that filter on them, so no input is scanned twice
+    and every check and write below reads small written tables.
+    """
+
+    def keep(name: str, df: DataFrame) -> DataFrame:
+        return store.materialize(df, f"refresh-{name}")
+
+    grain = keep("health_grain", health_grain(health))
+    dim_county = keep("dim_county", dim_county_from_grain(grain))
+    dim_coc = keep("dim_coc", build_dim_coc(counts))
+    return Warehouse(
+        dim_county=dim_county,
+        dim_year=keep("dim_year", dim_year_from_grain(grain, (COUNT_YEAR,))),
+        dim_coc=dim_coc,
+        bridge_coc_county=keep("bridge", build_bridge(crosswalk, dim_county, dim_coc)),
+        fact_mental_health=keep("fact_mental_health", fact_mental_health_from_grain(grain)),
+        fact_housing=keep("fact_housing", build_fact_housing(housing, dim_county)),
+        fact_homelessness=keep("fact_homelessness", build_fact_homelessness(counts, dim_coc)),
+    )
+
+
 def refresh(
     spark: SparkSession,
     health: DataFrame,
@@ -96,9 +132,7 @@ def refresh(
     Returns one row per table: ``table_name``, ``rows``, ``violations`` and
     ``written`` (the same on every row).
     """
-    store.ensure_checkpoint_dir(spark)
-    built = build_warehouse(health, housing, counts, crosswalk)
-    wh = built.map(lambda name, df: df.checkpoint(eager=True))
+    wh = build_materialized(health, housing, counts, crosswalk)
     found = violations_by_table(wh).join(_row_counts(wh), "table_name").orderBy("ord").collect()
     ok = all(r["violations"] == 0 for r in found)
     if ok:

@@ -221,9 +221,14 @@ def build_warehouse(
     crosswalk: DataFrame,
     extra_years: Sequence[int] = (COUNT_YEAR,),
     study_years: Sequence[int] = STUDY_YEARS,
+    grain: DataFrame | None = None,
 ) -> Warehouse:
-    """Build all seven tables from the four staging tables (lazily)."""
-    grain = health_grain(health)
+    """Build all seven tables from the four staging tables (lazily).
+
+    ``grain`` may be a materialised ``health_grain(health)``; the county
+    dimension, year dimension and mental-health fact are all derived from it.
+    """
+    grain = health_grain(health) if grain is None else grain
     dim_county = dim_county_from_grain(grain)
     dim_coc = build_dim_coc(counts)
     return Warehouse(

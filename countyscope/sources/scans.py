@@ -23,7 +23,8 @@ def read_csv_by_header(
     path: str,
     columns: Sequence[str],
     encoding: str = "UTF-8",
-    max_columns: int = 64,
+    max_columns: int = 48,
+    max_broadcast_files: int = 100_000,
 ) -> DataFrame:
     """Read header CSV files, binding every file's columns by its own header.
 
@@ -31,15 +32,14 @@ def read_csv_by_header(
     whose columns come in different orders would be mixed up.  Here each file
     is read whole (``multiLine``, which also keeps quoted newlines inside
     their field), every record is read as positional text, and each file's
-    first record is taken as that file's header.  The requested ``columns``
-    are then picked from each data record at the position its own header
-    gives them.  All of it runs as Spark expressions; the per-file headers
-    are one small row per file joined back by file name.
+    first record is taken as that file's header.  A small table of one row
+    per file holds the position of every requested column in that file; it
+    is joined back by file name, and each record's values are picked at
+    those positions.  All of it runs as Spark expressions.
 
     Empty and missing fields read as null; spaces inside values are kept.
-    A file lacking one of ``columns`` in its header fails the scan, and so
-    does a record wider than ``max_columns``.  Validation and headers come
-    from one pass over the files; the data is a second pass.
+    The scan fails when a file lacks one of ``columns`` in its header or
+    holds a record wider than ``max_columns`` fields.
     """
     width = max_columns + 1
     schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
@@ -58,45 +58,41 @@ def read_csv_by_header(
         )
     )
     # One row per file: the record read first from that file is its header.
-    # The extra last column is a sentinel: a value there means a record wider
-    # than max_columns, which would otherwise lose fields silently.
-    headers = raw.groupBy("_file").agg(
-        F.min_by("_fields", "_pos").alias("_header"),
-        F.min("_pos").alias("_header_pos"),
-        F.max(F.element_at("_fields", width).isNotNull()).alias("_too_wide"),
+    first = raw.groupBy("_file").agg(
+        F.min_by("_fields", "_pos").alias("_header"), F.min("_pos").alias("_header_pos")
     )
-    problems = headers.select(
+    positions = first.select(
         "_file",
-        "_too_wide",
-        F.filter(
-            F.array(*[F.lit(c) for c in columns]),
-            lambda c: F.array_position(F.col("_header"), c) == 0,
-        ).alias("_missing"),
-    ).where((F.size("_missing") > 0) | F.col("_too_wide"))
-    bad = problems.limit(3).collect()
-    if bad:
-        details = "; ".join(
-            f"{r['_file']}: "
-            + (f"missing headers {list(r['_missing'])}" if r["_missing"] else "")
-            + (f" records wider than {max_columns} fields" if r["_too_wide"] else "")
-            for r in bad
-        )
-        raise ValueError(f"CSV check failed: {details}")
+        "_header_pos",
+        *[F.array_position("_header", F.lit(c)).cast("int").alias(f"_p{i}") for i, c in enumerate(columns)],
+    )
 
-    data = raw.join(headers, "_file").where(F.col("_pos") != F.col("_header_pos"))
+    def pick(i: int, c: str) -> F.Column:
+        pos = F.col(f"_p{i}")
+        missing = F.raise_error(
+            F.concat(F.lit(f"CSV header lacks column {c!r}: "), F.col("_file"))
+        )
+        return F.when(pos > 0, F.element_at("_fields", pos)).otherwise(missing)
+
+    too_wide = F.element_at("_fields", width).isNotNull()
+    # The position table has one row per input file.  Spark has already
+    # listed the files on the driver, so the count is known: broadcast it
+    # when that bound is small, else let the join shuffle (with many files
+    # the file name is then a well-spread key).
+    if len(raw.inputFiles()) <= max_broadcast_files:
+        positions = F.broadcast(positions)
+    data = raw.join(positions, "_file").where(F.col("_pos") != F.col("_header_pos"))
     picked = data.select(
-        *[
-            F.element_at(
-                "_fields", F.array_position("_header", F.lit(c)).cast("int")
-            ).alias(c)
-            for c in columns
-        ]
+        F.when(too_wide, F.raise_error(
+            F.concat(F.lit(f"CSV record wider than {max_columns} fields: "), F.col("_file"))
+        )).alias("_check"),
+        *[pick(i, c).alias(c) for i, c in enumerate(columns)],
     )
     return picked.select(*[_nullify_empty(c).alias(c) for c in columns])
 
 
 def read_cp1252_csv(
-    spark: SparkSession, path: str, columns: Sequence[str], max_columns: int = 64
+    spark: SparkSession, path: str, columns: Sequence[str], max_columns: int = 48
 ) -> DataFrame:
     """Read Windows-1252 header CSV files into text columns.
 

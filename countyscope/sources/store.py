@@ -116,3 +116,16 @@ def write_table(
 def read_table(spark: SparkSession, root: str) -> DataFrame:
     """Read the newest published version of the table at ``root``."""
     return spark.read.parquet(f"{root}/{latest_version(spark, root)}")
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared root and read it back.
+
+    Cuts the lineage like a reliable checkpoint, computes the plan exactly
+    once, and stores it as compressed columnar Parquet.  A lost executor
+    rereads the written files instead of recomputing from the sources.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
