@@ -19,6 +19,7 @@ from countyscope.functions.text import (
     is_region_code,
     is_valid_fips,
     normalize_fips,
+    observations_from_json,
     repair_cp1252,
     same_text,
 )
@@ -32,6 +33,7 @@ __all__ = [
     "is_region_code",
     "is_valid_fips",
     "normalize_fips",
+    "observations_from_json",
     "parse_count",
     "parse_number",
     "repair_cp1252",

@@ -58,14 +58,30 @@ def _cp1252_controls() -> tuple[str, str]:
     return "".join(src), "".join(dst)
 
 
-_CP1252_SRC, _CP1252_DST = _cp1252_controls()
+# C1 control characters and the Windows-1252 characters they stand for.
+CP1252_CONTROLS, CP1252_PRINTED = _cp1252_controls()
 
 
 def repair_cp1252(c: Column | str) -> Column:
     """Replace each C1 control character with its Windows-1252 character."""
-    return F.translate(_col(c), _CP1252_SRC, _CP1252_DST)
+    return F.translate(_col(c), CP1252_CONTROLS, CP1252_PRINTED)
 
 
 def same_text(c: Column | str, value: str) -> Column:
     """Null-safe equality to a literal: null compares as not equal."""
     return F.coalesce(_col(c) == F.lit(value), F.lit(False))
+
+
+# Schema of a series document's observation list.
+OBSERVATIONS_DDL = "array<struct<date: string, value: string>>"
+
+
+def observations_from_json(payload: Column | str) -> Column:
+    """The ``observations`` list of a JSON series document held as text.
+
+    For documents that arrive as a text column (for example raw responses
+    stored in a table) rather than as files; use with ``F.inline`` to get one
+    row per observation.  Malformed text gives null.
+    """
+    doc = F.from_json(_col(payload), f"struct<observations: {OBSERVATIONS_DDL}>")
+    return doc["observations"]

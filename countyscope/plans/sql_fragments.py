@@ -10,7 +10,7 @@ decimal averages and divisions return doubles.
 from __future__ import annotations
 
 from countyscope.functions.numbers import NUMBER_PATTERN
-from countyscope.functions.text import _CP1252_DST, _CP1252_SRC
+from countyscope.functions.text import CP1252_CONTROLS, CP1252_PRINTED
 
 
 def trimmed(expr: str) -> str:
@@ -41,7 +41,7 @@ def _chr_list(text: str) -> str:
 
 
 def cp1252(expr: str) -> str:
-    return f"translate({expr}, {_chr_list(_CP1252_SRC)}, {_chr_list(_CP1252_DST)})"
+    return f"translate({expr}, {_chr_list(CP1252_CONTROLS)}, {_chr_list(CP1252_PRINTED)})"
 
 
 def micros(expr: str) -> str:

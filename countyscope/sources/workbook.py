@@ -130,12 +130,15 @@ def read_workbooks(
     headers: Sequence[str],
     names: Sequence[str] | None = None,
     glob: str = "*.xlsx",
+    chunk_rows: int = 10_000,
 ) -> DataFrame:
     """Read one named sheet from every workbook under ``path``.
 
     ``headers`` are the header texts to bind, ``names`` the output column
     names (default: the headers).  Output columns are text; each data row of
-    each workbook gives one row, in sheet order within a workbook.
+    each workbook gives one row, in sheet order within a workbook.  Rows are
+    handed to Spark in Arrow batches of at most ``chunk_rows``, so a large
+    sheet is streamed rather than held whole in Python memory.
     """
     names = list(names or headers)
     schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
@@ -144,8 +147,14 @@ def read_workbooks(
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for content in batch["content"]:
-                rows = list(sheet_rows(bytes(content), sheet, header_row, headers))
-                yield pd.DataFrame(rows, columns=names, dtype=object)
+                rows: list[tuple[str | None, ...]] = []
+                for row in sheet_rows(bytes(content), sheet, header_row, headers):
+                    rows.append(row)
+                    if len(rows) == chunk_rows:
+                        yield pd.DataFrame(rows, columns=names, dtype=object)
+                        rows = []
+                if rows:
+                    yield pd.DataFrame(rows, columns=names, dtype=object)
 
     files = (
         spark.read.format("binaryFile")

@@ -172,3 +172,17 @@ def test_repeated_sheet_rows_stay(spark):
     ]
     audit = [tuple(r) for r in audits.hpi_placeholder_audit(raw.hpi_sheet).collect()]
     assert audit == [("n/a", 1, 1)]
+
+
+def test_observations_from_json_text(spark):
+    from countyscope.functions import observations_from_json
+
+    docs = spark.createDataFrame(
+        [
+            ("MORTGAGE30US", '{"observations": [{"date": "2022-01-06", "value": "3.0"}], "units": "pct"}'),
+            ("BROKEN", '{"observations": ['),
+        ],
+        "series_id string, payload string",
+    )
+    rows = docs.select("series_id", F.inline(observations_from_json("payload"))).collect()
+    assert [tuple(r) for r in rows] == [("MORTGAGE30US", "2022-01-06", "3.0")]
