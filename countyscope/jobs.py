@@ -439,3 +439,18 @@ def hpi_placeholder_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def bridge_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
     """Counties per region and stored weight sums in the bridge."""
     return audits.bridge_fanout(Pipeline(spark, source_dir).warehouse.bridge_coc_county)
+
+
+def county_homelessness_population_weighted(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Homeless counts allocated to counties by their share of each region's people."""
+    p = Pipeline(spark, source_dir)
+    wh = p.warehouse
+    bridge = reports.population_weighted_bridge(p.raw.crosswalk, wh.dim_county, wh.dim_coc)
+    return reports.county_homelessness(bridge, wh.fact_homelessness)
+
+
+def health_release_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per staged health estimate delivered more than once: how it was revised."""
+    from countyscope.streaming.incremental import latest_candidates
+
+    return audits.health_release_revisions(latest_candidates(RawSources(spark, source_dir).places))

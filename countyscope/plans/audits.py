@@ -300,3 +300,32 @@ def bridge_fanout(bridge: DataFrame) -> DataFrame:
         F.countDistinct("county_fips").alias("counties"),
         F.sum("overlap_ratio").cast("decimal(15,4)").alias("weight_sum"),
     )
+
+
+def health_release_revisions(candidates: DataFrame) -> DataFrame:
+    """How much later deliveries revised each staged health estimate.
+
+    ``candidates`` has the health key, ``data_value`` and ``extracted_at``.
+    One row per key delivered at two or more distinct landing times:
+    ``releases`` (distinct landing times), ``first_value`` (value of the
+    earliest landing, the smaller value on a tie), ``latest_value`` (value of
+    the latest landing, the larger on a tie) and ``revision`` (latest minus
+    first, exact).  Only aggregates are used, so a key re-delivered very
+    many times is reduced map-side rather than sorted in one task.
+    """
+    key = ("county_fips", "year", "measure_id", "data_value_type")
+    dec = "decimal(24,6)"
+    agg = candidates.groupBy(*key).agg(
+        F.countDistinct("extracted_at").alias("releases"),
+        F.min(F.struct("extracted_at", "data_value")).alias("_first"),
+        F.max(F.struct("extracted_at", "data_value")).alias("_latest"),
+    )
+    first = F.col("_first.data_value")
+    latest = F.col("_latest.data_value")
+    return agg.where(F.col("releases") > 1).select(
+        *key,
+        "releases",
+        first.alias("first_value"),
+        latest.alias("latest_value"),
+        (latest.cast(dec) - first.cast(dec)).cast("double").alias("revision"),
+    )

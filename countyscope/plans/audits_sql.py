@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for the profiles and audits."""
 
-from countyscope.plans.sql_fragments import number, staging_ctes
+from countyscope.plans.sql_fragments import fips, number, staging_ctes
 
 _CTES = "WITH " + staging_ctes()
 
@@ -123,3 +123,31 @@ BRIDGE_FANOUT_SQL = f"""{_CTES}
 SELECT coc_code, count(*)::BIGINT AS pairs, count(DISTINCT county_fips)::BIGINT AS counties,
        CAST(sum(overlap_ratio) AS DECIMAL(15,4)) AS weight_sum
 FROM bridge GROUP BY coc_code"""
+
+HEALTH_RELEASE_REVISIONS_SQL = f"""
+WITH candidates AS (
+  SELECT {fips('location_id')} AS county_fips, TRY_CAST(year AS INTEGER) AS year, measure_id,
+         data_value_type, {number('data_value')} AS data_value, extracted_at
+  FROM places_extract
+  WHERE data_value_type = 'Crude prevalence' AND {number('data_value')} IS NOT NULL
+    AND location_id IS NOT NULL
+),
+ranked AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY county_fips, year, measure_id, data_value_type
+                            ORDER BY extracted_at, data_value) AS first_rank,
+         row_number() OVER (PARTITION BY county_fips, year, measure_id, data_value_type
+                            ORDER BY extracted_at DESC, data_value DESC) AS last_rank,
+         count(DISTINCT extracted_at) OVER (PARTITION BY county_fips, year, measure_id, data_value_type)
+           AS releases
+  FROM candidates
+),
+firsts AS (SELECT * FROM ranked WHERE first_rank = 1),
+lasts AS (SELECT * FROM ranked WHERE last_rank = 1)
+SELECT f.county_fips, f.year, f.measure_id, f.data_value_type, f.releases::BIGINT AS releases,
+       f.data_value AS first_value, l.data_value AS latest_value,
+       CAST(CAST(l.data_value AS DECIMAL(24,6)) - CAST(f.data_value AS DECIMAL(24,6)) AS DOUBLE) AS revision
+FROM firsts f JOIN lasts l
+  ON f.county_fips = l.county_fips AND f.year = l.year AND f.measure_id = l.measure_id
+ AND f.data_value_type = l.data_value_type
+WHERE f.releases > 1"""

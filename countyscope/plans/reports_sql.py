@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for the reports."""
 
-from countyscope.plans.sql_fragments import staging_ctes, summary_select
+from countyscope.plans.sql_fragments import fips, number, staging_ctes, summary_select
 
 _CTES = "WITH " + staging_ctes()
 _CTES_AGE_ADJUSTED = "WITH " + staging_ctes("Age-adjusted prevalence")
@@ -58,3 +58,29 @@ SELECT year, count(*)::BIGINT AS pairs,
        CASE WHEN count(*) >= 2 AND min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END
          AS correlation
 FROM pairs GROUP BY year"""
+
+COUNTY_HOMELESSNESS_POPULATION_WEIGHTED_SQL = f"""{_CTES},
+shares AS (
+  SELECT coc_number AS coc_code, {fips('county_fips')} AS county_fips,
+         {number('pct_coc_pop_cnty')} AS share
+  FROM coc_county_crosswalk
+),
+shares_kept AS (
+  SELECT * FROM shares WHERE county_fips IS NOT NULL AND share IS NOT NULL
+),
+share_totals AS (
+  SELECT coc_code, sum(CAST(share AS DECIMAL(24,6)))::DOUBLE AS total
+  FROM shares_kept WHERE coc_code IS NOT NULL GROUP BY coc_code
+),
+pop_bridge AS (
+  SELECT k.coc_code, k.county_fips,
+         TRY_CAST(CAST(CASE WHEN t.total <> 0 THEN k.share / t.total END AS VARCHAR) AS DECIMAL(5,4))
+           AS overlap_ratio
+  FROM shares_kept k LEFT JOIN share_totals t ON k.coc_code = t.coc_code
+  WHERE k.county_fips IN (SELECT county_fips FROM dim_county)
+    AND k.coc_code IN (SELECT coc_code FROM dim_coc)
+)
+SELECT b.county_fips, h.year,
+       CAST(sum(h.total_homeless_count * b.overlap_ratio) AS DECIMAL(25,4)) AS estimated_homeless_count
+FROM pop_bridge b JOIN fact_homelessness h ON b.coc_code = h.coc_code
+GROUP BY b.county_fips, h.year"""

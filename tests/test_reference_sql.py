@@ -105,6 +105,16 @@ CASES = {
         False,
     ),
     "bridge_fanout": (jobs.bridge_fanout, audits_sql.BRIDGE_FANOUT_SQL, False),
+    "county_homelessness_population_weighted": (
+        jobs.county_homelessness_population_weighted,
+        reports_sql.COUNTY_HOMELESSNESS_POPULATION_WEIGHTED_SQL,
+        False,
+    ),
+    "health_release_revisions": (
+        jobs.health_release_revisions,
+        audits_sql.HEALTH_RELEASE_REVISIONS_SQL,
+        False,
+    ),
 }
 
 
