@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from countyscope.sources import store
+
 
 def with_sequential_id(
     df: DataFrame, order_by: Sequence[str], id_col: str = "id"
@@ -16,19 +18,26 @@ def with_sequential_id(
     The rows are range-partitioned and sorted within each partition, so the
     sort runs in parallel.  Each row's position inside its partition comes
     from ``monotonically_increasing_id`` (partition index in the high bits,
-    row position in the low bits).  A per-partition row count, one row per
-    partition and therefore bounded by the partition count, gives each
-    partition its starting offset and is broadcast back.
+    row position in the low bits).  The tagged rows are written once to the
+    shared checkpoint folder: the positions and the per-partition counts are
+    then read from the same written rows, so they cannot disagree even if
+    range boundaries would be sampled differently on a recomputation.  The
+    per-partition counts, one row per partition and therefore bounded by the
+    partition count, give each partition its starting offset and are
+    broadcast back.
 
     ``order_by`` must order the rows totally (include every column when the
     table has no key), otherwise tied rows that differ elsewhere could swap
     ids between runs.  Nulls sort first, in binary order for text.
     """
     ordered = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    tagged = ordered.select(
-        "*",
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_pos"),
+    tagged = store.materialize(
+        ordered.select(
+            "*",
+            F.spark_partition_id().alias("_part"),
+            F.monotonically_increasing_id().alias("_pos"),
+        ),
+        "sequential-id",
     )
     sizes = tagged.groupBy("_part").agg(
         F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first")
