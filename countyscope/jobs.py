@@ -3,9 +3,10 @@
 Every function here reads the raw extracts it needs from ``source_dir``
 (one Parquet dataset per source, see ``countyscope.sources.tables``), runs
 one job of the pipeline and returns its result as a DataFrame.  Jobs that
-write tables (staging, quarantine, warehouse, JSON report) write to a fresh
-folder under the session's shared ``spark.checkpoint.dir`` and return what
-they wrote, read back.
+write tables publish a new version of the staging, quarantine or warehouse
+table kept for that source under the session's shared
+``spark.checkpoint.dir`` (replacing the previous version for readers) and
+return what they wrote, read back.
 
 The pipeline, end to end::
 
@@ -94,10 +95,15 @@ class Pipeline:
         return reports.county_year_panel(self.warehouse, self.homeless)
 
 
-def _write_staging(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
-    root = f"{store.run_folder(spark, 'staging')}/{table}"
-    store.write_table(df, root)
-    return store.read_table(spark, root)
+def staging_root(spark: SparkSession, source_dir: str) -> str:
+    """Where the staging tables built from ``source_dir`` are published."""
+    return f"{store.source_root(spark, source_dir)}/staging"
+
+
+def _write_staging(spark: SparkSession, source_dir: str, df: DataFrame, table: str) -> DataFrame:
+    """Publish a new version of a staging table and read back that version."""
+    path = store.write_table(df, f"{staging_root(spark, source_dir)}/{table}")
+    return spark.read.parquet(path)
 
 
 # Extract and stage ----------------------------------------------------------
@@ -105,13 +111,13 @@ def _write_staging(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
 
 def stage_health(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage crude-prevalence health estimates and write ``cdc_places_raw``."""
-    return _write_staging(spark, Pipeline(spark, source_dir).health, "cdc_places_raw")
+    return _write_staging(spark, source_dir, Pipeline(spark, source_dir).health, "cdc_places_raw")
 
 
 def stage_health_age_adjusted(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage age-adjusted health estimates and write ``cdc_places_raw``."""
     p = Pipeline(spark, source_dir, staging.AGE_ADJUSTED)
-    return _write_staging(spark, p.health, "cdc_places_raw")
+    return _write_staging(spark, source_dir, p.health, "cdc_places_raw")
 
 
 def annualize_series(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -126,45 +132,43 @@ def stage_county_index(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stage_housing(spark: SparkSession, source_dir: str) -> DataFrame:
     """National and county housing rows; writes ``fred_housing_raw``."""
-    return _write_staging(spark, Pipeline(spark, source_dir).housing, "fred_housing_raw")
+    return _write_staging(spark, source_dir, Pipeline(spark, source_dir).housing, "fred_housing_raw")
 
 
 def stage_region_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Point-in-time counts of valid regions; writes ``hud_pit_raw``."""
-    return _write_staging(spark, Pipeline(spark, source_dir).counts, "hud_pit_raw")
+    return _write_staging(spark, source_dir, Pipeline(spark, source_dir).counts, "hud_pit_raw")
 
 
 def stage_crosswalk(spark: SparkSession, source_dir: str) -> DataFrame:
     """Region-county allocation weights; writes ``bridge_coc_county_raw``."""
-    return _write_staging(spark, Pipeline(spark, source_dir).crosswalk, "bridge_coc_county_raw")
+    p = Pipeline(spark, source_dir)
+    return _write_staging(spark, source_dir, p.crosswalk, "bridge_coc_county_raw")
 
 
 STAGING_TABLES = ("cdc_places_raw", "fred_housing_raw", "hud_pit_raw", "bridge_coc_county_raw")
 
 
-def stage_all(spark: SparkSession, source_dir: str, staging_root: str) -> dict[str, str]:
+def stage_all(spark: SparkSession, source_dir: str) -> dict[str, str]:
     """Run the four extract jobs and publish a new version of each table.
 
-    Returns the root folder of each staging table.  The extracts are
-    independent; none reads another's staging table.
+    Returns the folder of the version written for each staging table.  The
+    extracts are independent; none reads another's staging table.
     """
     p = Pipeline(spark, source_dir)
     frames = dict(zip(STAGING_TABLES, (p.health, p.housing, p.counts, p.crosswalk)))
-    roots = {}
-    for name, df in frames.items():
-        roots[name] = f"{staging_root}/{name}"
-        store.write_table(df, roots[name])
-    return roots
+    root = staging_root(spark, source_dir)
+    return {name: store.write_table(df, f"{root}/{name}") for name, df in frames.items()}
 
 
 def stage_all_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write all four staging tables and report their row counts."""
-    roots = stage_all(spark, source_dir, store.run_folder(spark, "staging"))
+    written = stage_all(spark, source_dir)
     counts = [
-        store.read_table(spark, root).agg(F.count(F.lit(1)).alias("rows")).select(
+        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"), "rows"
         )
-        for name, root in roots.items()
+        for name, path in written.items()
     ]
     out = counts[0]
     for c in counts[1:]:
@@ -239,9 +243,8 @@ def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage, build, validate and publish the warehouse; report per table."""
     from countyscope.plans.refresh import refresh
 
-    root = store.run_folder(spark, "warehouse")
-    staging_roots = stage_all(spark, source_dir, store.run_folder(spark, "staging"))
-    staged = {name: store.read_table(spark, r) for name, r in staging_roots.items()}
+    root = f"{store.source_root(spark, source_dir)}/warehouse"
+    staged = {name: spark.read.parquet(path) for name, path in stage_all(spark, source_dir).items()}
     return refresh(
         spark,
         staged["cdc_places_raw"],
@@ -379,9 +382,8 @@ def bridge_retention(spark: SparkSession, source_dir: str) -> DataFrame:
 def health_parse_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantine rows whose health value does not parse; group by raw value."""
     rejects = staging.health_rejects(RawSources(spark, source_dir).places)
-    root = f"{store.run_folder(spark, 'quarantine')}/cdc_places_rejects"
-    store.write_table(rejects, root)
-    return audits.parse_rejects_by_value(store.read_table(spark, root))
+    root = f"{store.source_root(spark, source_dir)}/quarantine/cdc_places_rejects"
+    return audits.parse_rejects_by_value(spark.read.parquet(store.write_table(rejects, root)))
 
 
 def region_count_rejects(spark: SparkSession, source_dir: str) -> DataFrame:

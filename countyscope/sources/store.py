@@ -14,6 +14,8 @@ checkpoints, never from a machine-local temporary folder.
 
 from __future__ import annotations
 
+import hashlib
+import re
 import time
 import uuid
 from collections.abc import Sequence
@@ -54,6 +56,19 @@ def new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def source_root(spark: SparkSession, source_dir: str) -> str:
+    """Stable folder under the shared root for the tables built from one source.
+
+    Staging, quarantine and warehouse tables built from the same landed
+    folder live here, so each run publishes a new version that replaces the
+    previous one.  The name is readable and unique per source path.
+    """
+    path = source_dir.rstrip("/")
+    name = re.sub(r"[^A-Za-z0-9_.-]", "_", path.rsplit("/", 1)[-1]) or "source"
+    digest = hashlib.sha1(path.encode("utf-8")).hexdigest()[:10]
+    return f"{shared_root(spark)}/countyscope/sources/{name}-{digest}"
+
+
 def run_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared root for one run of one job."""
     return f"{shared_root(spark)}/countyscope/{label}-{new_version()}"
@@ -102,7 +117,11 @@ def write_table(
     partition_by: Sequence[str] = (),
     version: str | None = None,
 ) -> str:
-    """Write ``df`` as a new version of the table at ``root`` and publish it."""
+    """Write ``df`` as a new version of the table at ``root`` and publish it.
+
+    Returns the folder of the written version, so the writer can read back
+    exactly what it wrote even while other runs publish newer versions.
+    """
     version = version or new_version()
     path = f"{root}/{version}"
     writer = df.write.mode("errorifexists")
