@@ -50,3 +50,22 @@ def test_refresh_with_violations_leaves_the_warehouse_untouched(spark):
     assert report["dim_county"]["violations"] > 0
     assert store.latest_version(spark, root) == before_version
     assert snapshot(spark, root) == before
+
+
+def test_stored_facts_are_pruned_by_year(spark):
+    from countyscope.plans import reports
+
+    root = tempfile.mkdtemp(prefix="warehouse-")
+    refresh(spark, *staged(Raw(spark)), root).collect()
+    wh = read_warehouse(spark, root)
+    report = reports.state_summary(wh, None, "2023")
+    assert [r["year"] for r in report.collect()] == [2023, 2023]
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    fact_scans = [
+        line for line in plan.splitlines()
+        if "FileScan" in line and any(t in line for t in ("fact_mental_health", "fact_housing", "fact_homelessness"))
+    ]
+    assert len({t for line in fact_scans for t in ("mental", "housing", "homeless") if t in line}) == 3
+    for line in fact_scans:
+        partition_filters = line.split("PartitionFilters: [")[1].split("]")[0]
+        assert "= 2023)" in partition_filters
