@@ -61,11 +61,12 @@ def test_stored_facts_are_pruned_by_year(spark):
     report = reports.state_summary(wh, None, "2023")
     assert [r["year"] for r in report.collect()] == [2023, 2023]
     plan = report._jdf.queryExecution().executedPlan().toString()
+    fact_columns = ("poor_mental_health_pct", "housing_price_index", "total_homeless_count")
     fact_scans = [
         line for line in plan.splitlines()
-        if "FileScan" in line and any(t in line for t in ("fact_mental_health", "fact_housing", "fact_homelessness"))
+        if "FileScan" in line and any(c in line.split("]")[0] for c in fact_columns)
     ]
-    assert len({t for line in fact_scans for t in ("mental", "housing", "homeless") if t in line}) == 3
+    assert {c for line in fact_scans for c in fact_columns if c in line.split("]")[0]} == set(fact_columns)
     for line in fact_scans:
         partition_filters = line.split("PartitionFilters: [")[1].split("]")[0]
         assert "= 2023)" in partition_filters
