@@ -11,24 +11,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from countyscope.sources import store
-from countyscope.sources.tables import PLACES_EXTRACT, SERIES_DOCUMENTS
+from countyscope.sources.tables import PLACES_EXTRACT, SERIES_DOCUMENTS, raw_path
 from countyscope.streaming import incremental
 
 
-def _glob(table: str) -> str:
-    return f"{table}*.parquet"
+def landing(spark: SparkSession, source_dir: str, table: str) -> tuple[str, str]:
+    """Folder to stream and file pattern for one extract of ``source_dir``.
+
+    An extract is either a single Parquet file or a folder of Parquet part
+    files; Spark's own listing of the path tells which.
+    """
+    path = raw_path(source_dir, table)
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(path.rsplit("/", 1)[-1]):
+        return source_dir, f"{table}*.parquet"
+    return path, "*.parquet"
 
 
 def health_stream_stage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage landed health extracts incrementally; returns the staged rows."""
     run = store.run_folder(spark, "health_stream")
+    folder, pattern = landing(spark, source_dir, PLACES_EXTRACT)
     queries = incremental.stage_health_stream(
         spark,
-        source_dir,
+        folder,
         f"{run}/cdc_places_raw",
         f"{run}/cdc_places_rejects",
         f"{run}/_checkpoints",
-        glob=_glob(PLACES_EXTRACT),
+        glob=pattern,
     )
     for q in queries:
         q.awaitTermination()
@@ -38,8 +48,9 @@ def health_stream_stage(spark: SparkSession, source_dir: str) -> DataFrame:
 def series_stream_annualize(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running annual means of the national series; returns the current means."""
     run = store.run_folder(spark, "series_stream")
+    folder, pattern = landing(spark, source_dir, SERIES_DOCUMENTS)
     q = incremental.annualize_series_stream(
-        spark, source_dir, f"{run}/annual_updates", f"{run}/_checkpoint", glob=_glob(SERIES_DOCUMENTS)
+        spark, folder, f"{run}/annual_updates", f"{run}/_checkpoint", glob=pattern
     )
     q.awaitTermination()
     return incremental.read_annual_means(spark, f"{run}/annual_updates")
@@ -48,8 +59,9 @@ def series_stream_annualize(spark: SparkSession, source_dir: str) -> DataFrame:
 def health_upsert_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge landed health deliveries into the latest-estimate keyed table."""
     run = store.run_folder(spark, "health_latest")
+    folder, pattern = landing(spark, source_dir, PLACES_EXTRACT)
     q = incremental.upsert_latest_stream(
-        spark, source_dir, f"{run}/health_latest", f"{run}/_checkpoint", glob=_glob(PLACES_EXTRACT)
+        spark, folder, f"{run}/health_latest", f"{run}/_checkpoint", glob=pattern
     )
     q.awaitTermination()
     return store.read_table(spark, f"{run}/health_latest")

@@ -100,3 +100,16 @@ def test_upsert_stream_publishes_latest_per_key(spark, small_dir):
     run(incremental.upsert_latest_stream(spark, landing, f"{base}/table", f"{base}/ckpt"))
     got = store.read_table(spark, f"{base}/table")
     assert multiset(got) == multiset(incremental.merge_latest(None, incremental.latest_candidates(places)))
+
+
+def test_stream_jobs_accept_extracts_stored_as_folders(spark, small_dir):
+    from countyscope.streaming import jobs as stream_jobs
+
+    places = RawSources(spark, small_dir).places
+    source = tempfile.mkdtemp(prefix="folder-source-")
+    places.repartition(3).write.parquet(f"{source}/places_extract.parquet")
+    assert len(spark.read.parquet(f"{source}/places_extract.parquet").inputFiles()) > 1
+    staged = stream_jobs.health_stream_stage(spark, source)
+    assert multiset(staged) == multiset(staging.stage_health(places))
+    latest = stream_jobs.health_upsert_latest(spark, source)
+    assert multiset(latest) == multiset(incremental.merge_latest(None, incremental.latest_candidates(places)))
