@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 # Optional sign, digits with at most one decimal point, optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# Leading and trailing white space, as Java's \s defines it.
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space trimmed from both ends of a number: space, tab, line feed,
+# vertical tab, form feed and carriage return.
+WHITESPACE = " \t\n\u000b\f\r"
 
 # Scale used when summing measured values exactly: enough for every value as
 # written in the extracts (at most three decimals today).
@@ -33,7 +34,7 @@ def _col(c: Column | str) -> Column:
 
 
 def _trimmed(c: Column | str) -> Column:
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.trim(_col(c), F.lit(WHITESPACE))
 
 
 def is_number(c: Column | str) -> Column:

@@ -9,12 +9,12 @@ decimal averages and divisions return doubles.
 
 from __future__ import annotations
 
-from countyscope.functions.numbers import NUMBER_PATTERN
+from countyscope.functions.numbers import NUMBER_PATTERN, WHITESPACE
 from countyscope.functions.text import CP1252_CONTROLS, CP1252_PRINTED
 
 
 def trimmed(expr: str) -> str:
-    return f"regexp_replace({expr}, '^\\s+|\\s+$', '', 'g')"
+    return f"trim({expr}, {_chr_list(WHITESPACE)})"
 
 
 def number(expr: str) -> str:
