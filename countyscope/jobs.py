@@ -158,7 +158,9 @@ def stage_all(spark: SparkSession, source_dir: str) -> dict[str, str]:
     p = Pipeline(spark, source_dir)
     frames = dict(zip(STAGING_TABLES, (p.health, p.housing, p.counts, p.crosswalk)))
     root = staging_root(spark, source_dir)
-    return {name: store.write_table(df, f"{root}/{name}") for name, df in frames.items()}
+    return store.run_together(
+        {name: (lambda n=name, df=df: store.write_table(df, f"{root}/{n}")) for name, df in frames.items()}
+    )
 
 
 def stage_all_sources(spark: SparkSession, source_dir: str) -> DataFrame:

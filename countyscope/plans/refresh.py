@@ -67,7 +67,8 @@ def write_warehouse(wh: Warehouse, root: str) -> str:
     """Write the seven tables as a new version under ``root`` and publish it."""
     spark = wh.dim_county.sparkSession
     version = store.new_version()
-    for name, df in wh.tables().items():
+
+    def write(name: str, df: DataFrame) -> None:
         path = f"{root}/{version}/{name}"
         if name in FACT_ID_ORDER:
             numbered = with_sequential_id(df, FACT_ID_ORDER[name])
@@ -76,6 +77,10 @@ def write_warehouse(wh: Warehouse, root: str) -> str:
             ).parquet(path)
         else:
             df.write.mode("errorifexists").parquet(path)
+
+    store.run_together(
+        {name: (lambda n=name, df=df: write(n, df)) for name, df in wh.tables().items()}
+    )
     store.publish(spark, root, version, TABLES)
     return version
 
@@ -99,23 +104,43 @@ def build_materialized(
 
     The health grain is written first and the dimensions are written before
     the bridge and facts that filter on them, so no input is scanned twice
-    and every check and write below reads small written tables.
+    and every check and write below reads small written tables.  Tables of
+    the same step do not depend on each other and are written together.
     """
 
-    def keep(name: str, df: DataFrame) -> DataFrame:
-        return store.materialize(df, f"refresh-{name}")
-
-    grain = keep("health_grain", health_grain(health))
-    dim_county = keep("dim_county", dim_county_from_grain(grain))
-    dim_coc = keep("dim_coc", build_dim_coc(counts))
+    def keep(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        return store.run_together(
+            {
+                name: (lambda n=name, df=df: store.materialize(df, f"refresh-{n}"))
+                for name, df in frames.items()
+            }
+        )
+
+    first = keep({"grain": health_grain(health), "dim_coc": build_dim_coc(counts)})
+    grain, dim_coc = first["grain"], first["dim_coc"]
+    second = keep(
+        {
+            "dim_county": dim_county_from_grain(grain),
+            "dim_year": dim_year_from_grain(grain, (COUNT_YEAR,)),
+            "fact_mental_health": fact_mental_health_from_grain(grain),
+            "fact_homelessness": build_fact_homelessness(counts, dim_coc),
+        }
+    )
+    dim_county = second["dim_county"]
+    third = keep(
+        {
+            "bridge_coc_county": build_bridge(crosswalk, dim_county, dim_coc),
+            "fact_housing": build_fact_housing(housing, dim_county),
+        }
+    )
     return Warehouse(
         dim_county=dim_county,
-        dim_year=keep("dim_year", dim_year_from_grain(grain, (COUNT_YEAR,))),
+        dim_year=second["dim_year"],
         dim_coc=dim_coc,
-        bridge_coc_county=keep("bridge", build_bridge(crosswalk, dim_county, dim_coc)),
-        fact_mental_health=keep("fact_mental_health", fact_mental_health_from_grain(grain)),
-        fact_housing=keep("fact_housing", build_fact_housing(housing, dim_county)),
-        fact_homelessness=keep("fact_homelessness", build_fact_homelessness(counts, dim_coc)),
+        bridge_coc_county=third["bridge_coc_county"],
+        fact_mental_health=second["fact_mental_health"],
+        fact_housing=third["fact_housing"],
+        fact_homelessness=second["fact_homelessness"],
     )
 
 

@@ -18,7 +18,9 @@ import hashlib
 import re
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +29,8 @@ from pyspark.sql import types as T
 
 MANIFESTS = "_manifests"
 
+R = TypeVar("R")
+
 _MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("version", T.StringType()),
@@ -148,3 +152,17 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     path = run_folder(spark, label)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def run_together(steps: Mapping[str, Callable[[], R]], max_parallel: int = 4) -> dict[str, R]:
+    """Run independent Spark actions at the same time from driver threads.
+
+    Each step submits its own Spark jobs; running them together lets the
+    scheduler fill executors that one small job would leave idle.  The first
+    failure is raised after all steps have finished.
+    """
+    if len(steps) <= 1:
+        return {name: step() for name, step in steps.items()}
+    with ThreadPoolExecutor(max_workers=min(max_parallel, len(steps))) as pool:
+        futures = {name: pool.submit(step) for name, step in steps.items()}
+        return {name: f.result() for name, f in futures.items()}
