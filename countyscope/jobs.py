@@ -458,3 +458,11 @@ def health_release_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
     from countyscope.streaming.incremental import latest_candidates
 
     return audits.health_release_revisions(latest_candidates(RawSources(spark, source_dir).places))
+
+
+def state_allocation_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per state and year: regional homeless counts against county estimates."""
+    p = Pipeline(spark, source_dir)
+    return reports.state_allocation_reconciliation(
+        p.warehouse.dim_county, p.warehouse.fact_homelessness, p.homeless
+    )

@@ -196,3 +196,15 @@ def test_profiles_and_audits(spark, golden):
     assert tuple(jobs.bridge_retention(spark, golden).first()) == (8, 5)
     for check in (jobs.check_unique, jobs.check_foreign_key, jobs.check_not_null, jobs.check_width):
         assert check(spark, golden).count() == 0
+
+
+def test_state_allocation_reconciliation(spark, golden):
+    got = rows(
+        jobs.state_allocation_reconciliation(spark, golden),
+        "state", "year", "region_total", "county_estimate", "difference",
+    )
+    assert got == [
+        ("AL", 2023, Decimal("1000.0000"), Decimal("766.6000"), Decimal("233.4000")),
+        ("MO", 2023, Decimal("50.0000"), None, Decimal("50.0000")),
+        ("TX", 2023, Decimal("400.0000"), Decimal("300.0000"), Decimal("100.0000")),
+    ]

@@ -115,6 +115,11 @@ CASES = {
         audits_sql.HEALTH_RELEASE_REVISIONS_SQL,
         False,
     ),
+    "state_allocation_reconciliation": (
+        jobs.state_allocation_reconciliation,
+        reports_sql.STATE_ALLOCATION_RECONCILIATION_SQL,
+        False,
+    ),
 }
 
 
