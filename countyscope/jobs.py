@@ -81,10 +81,24 @@ class Pipeline:
 
     @cached_property
     def warehouse(self) -> Warehouse:
+        """Warehouse tables over the materialised health grain.
+
+        For jobs that combine several tables derived from the health extract
+        (the county-year panel, the checks), so the extract is read once.
+        """
         return warehouse.build_warehouse(
             self.health, self.housing, self.counts, self.crosswalk, grain=self.health_grain
         )
 
+    @cached_property
+    def direct_warehouse(self) -> Warehouse:
+        """Warehouse tables as plain lazy plans over the extracts.
+
+        For jobs that use the health grain once: the plan reads the extract
+        once anyway, so writing the grain first would only add work.
+        """
+        return warehouse.build_warehouse(self.health, self.housing, self.counts, self.crosswalk)
+
     @cached_property
     def homeless(self) -> DataFrame:
         wh = self.warehouse
@@ -188,7 +202,7 @@ def build_dim_county(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_dim_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Year dimension: county health years plus the count year."""
-    return Pipeline(spark, source_dir).warehouse.dim_year
+    return Pipeline(spark, source_dir).direct_warehouse.dim_year
 
 
 def build_dim_coc(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -198,7 +212,7 @@ def build_dim_coc(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weighted region-county bridge of known regions and counties."""
-    return Pipeline(spark, source_dir).warehouse.bridge_coc_county
+    return Pipeline(spark, source_dir).direct_warehouse.bridge_coc_county
 
 
 def build_fact_mental_health(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -208,17 +222,17 @@ def build_fact_mental_health(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_fact_housing(spark: SparkSession, source_dir: str) -> DataFrame:
     """County price index with national values for the study years."""
-    return Pipeline(spark, source_dir).warehouse.fact_housing
+    return Pipeline(spark, source_dir).direct_warehouse.fact_housing
 
 
 def build_fact_homelessness(spark: SparkSession, source_dir: str) -> DataFrame:
     """Region counts of known regions."""
-    return Pipeline(spark, source_dir).warehouse.fact_homelessness
+    return Pipeline(spark, source_dir).direct_warehouse.fact_homelessness
 
 
 def surrogate_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mental-health facts with sequential ids by year, county and type."""
-    return warehouse.surrogate_key(Pipeline(spark, source_dir).warehouse.fact_mental_health)
+    return warehouse.surrogate_key(Pipeline(spark, source_dir).direct_warehouse.fact_mental_health)
 
 
 def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -262,7 +276,8 @@ def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def county_homelessness(spark: SparkSession, source_dir: str) -> DataFrame:
     """Homeless counts allocated to counties per year."""
-    return Pipeline(spark, source_dir).homeless
+    wh = Pipeline(spark, source_dir).direct_warehouse
+    return reports.county_homelessness(wh.bridge_coc_county, wh.fact_homelessness)
 
 
 def county_year_panel(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -309,7 +324,7 @@ def county_detail(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def allocation_leakage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per region and year: allocated and lost homeless counts."""
-    wh = Pipeline(spark, source_dir).warehouse
+    wh = Pipeline(spark, source_dir).direct_warehouse
     return reports.allocation_leakage(wh.bridge_coc_county, wh.fact_homelessness)
 
 
@@ -378,7 +393,7 @@ def crosswalk_sample(spark: SparkSession, source_dir: str) -> DataFrame:
 def bridge_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Crosswalk pairs before and after the known-key filter."""
     p = Pipeline(spark, source_dir)
-    return audits.bridge_retention(p.crosswalk, p.warehouse.bridge_coc_county)
+    return audits.bridge_retention(p.crosswalk, p.direct_warehouse.bridge_coc_county)
 
 
 def health_parse_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -417,12 +432,12 @@ def health_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def county_name_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """County codes with more than one name or state in the dimension."""
-    return audits.county_name_conflicts(Pipeline(spark, source_dir).warehouse.dim_county)
+    return audits.county_name_conflicts(Pipeline(spark, source_dir).direct_warehouse.dim_county)
 
 
 def measure_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per year, mental-health fact rows by which measures they carry."""
-    return audits.measure_coverage(Pipeline(spark, source_dir).warehouse.fact_mental_health)
+    return audits.measure_coverage(Pipeline(spark, source_dir).direct_warehouse.fact_mental_health)
 
 
 def sheltered_only_regions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -442,7 +457,7 @@ def hpi_placeholder_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def bridge_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
     """Counties per region and stored weight sums in the bridge."""
-    return audits.bridge_fanout(Pipeline(spark, source_dir).warehouse.bridge_coc_county)
+    return audits.bridge_fanout(Pipeline(spark, source_dir).direct_warehouse.bridge_coc_county)
 
 
 def county_homelessness_population_weighted(spark: SparkSession, source_dir: str) -> DataFrame:
