@@ -7,8 +7,8 @@ published warehouse until everything is known to be good:
    written once to a scratch folder under the shared checkpoint root
    (cutting lineage, so a lost executor rereads them rather than
    recomputing from the raw extracts).
-2. The four constraint checks run on the checkpointed tables; their counts
-   per table are one small collected result.
+2. The four constraint checks run on those written tables; their counts
+   per table are one small collected result (seven rows).
 3. Only when no table has a violation are the tables written, facts
    partitioned by year with fresh sequential ids, into a new version folder,
    and then published together by one manifest.  Readers keep seeing the

@@ -78,15 +78,6 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/countyscope/{label}-{new_version()}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``DataFrame.checkpoint`` at the shared root when it is not set."""
-    try:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(shared_root(spark))
-    except Exception:
-        pass
-
-
 def publish(spark: SparkSession, root: str, version: str, tables: Sequence[str]) -> None:
     """Record that ``version`` of ``tables`` under ``root`` is complete."""
     row = [(version, list(tables), time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime()))]
