@@ -48,12 +48,13 @@ def pivot_mean(
     half away from zero to ``scale`` places; a cell with no values is null.
     Every index group appears, including groups that hold only other pivot
     values.  The pivot values are listed explicitly, so no discovery job runs,
-    and the whole pivot is one partially aggregated ``groupBy``.
+    and the whole pivot is one partially aggregated ``groupBy``.  A mean too
+    large for ``precision`` becomes null instead of failing the job.
     """
     aggs: list[Column] = []
     for pivot_value, name in columns.items():
         cell = F.when(F.col(pivot_col) == F.lit(pivot_value), F.col(value_col))
         aggs.append(
-            exact_mean(cell, scale).cast(f"decimal({precision},{scale})").alias(name)
+            exact_mean(cell, scale).try_cast(f"decimal({precision},{scale})").alias(name)
         )
     return df.groupBy(*index).agg(*aggs)

@@ -102,7 +102,7 @@ def fact_mental_health_from_grain(grain: DataFrame) -> DataFrame:
         total = F.sum(f"{name}_sum").cast(f"decimal(28,{VALUE_SCALE})")
         n = F.sum(f"{name}_n").cast("decimal(10,0)")
         mean = F.round(F.try_divide(total, F.when(n > 0, n)), 2)
-        means.append(mean.cast("decimal(7,2)").alias(name))
+        means.append(mean.try_cast("decimal(7,2)").alias(name))
     return (
         grain.where(F.col("county_fips").isNotNull())
         .groupBy("county_fips", "year", "data_value_type")

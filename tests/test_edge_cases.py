@@ -186,3 +186,11 @@ def test_observations_from_json_text(spark):
     )
     rows = docs.select("series_id", F.inline(observations_from_json("payload"))).collect()
     assert [tuple(r) for r in rows] == [("MORTGAGE30US", "2022-01-06", "3.0")]
+
+
+def test_oversized_mean_becomes_null_instead_of_failing(spark):
+    health = GOLDEN_HEALTH + [("2021", "AL", "Alpha", "1001", "MHLTH", "Crude prevalence", "250000")]
+    *_, wh = build(Raw(spark, health=health))
+    fact = {(r["county_fips"], r["year"]): r for r in wh.fact_mental_health.collect()}
+    assert fact[("01001", 2021)]["poor_mental_health_pct"] is None
+    assert fact[("01001", 2023)]["poor_mental_health_pct"] == Decimal("17.50")
