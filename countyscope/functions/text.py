@@ -25,7 +25,8 @@ def normalize_fips(c: Column | str) -> Column:
     characters.  Longer codes are kept whole so that width checks can report
     them, and null stays null.
     """
-    code = F.regexp_replace(_col(c), r"\.0\z", "")
+    col = _col(c)
+    code = F.when(col.endswith(".0"), col.substr(F.lit(1), F.length(col) - 2)).otherwise(col)
     return F.lpad(code, F.greatest(F.length(code), F.lit(5)), "0")
 
 
