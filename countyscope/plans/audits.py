@@ -148,7 +148,11 @@ def match_coverage(counts: DataFrame, crosswalk: DataFrame) -> DataFrame:
 
 
 def crosswalk_sample(counts: DataFrame, crosswalk: DataFrame, limit: int = 10) -> DataFrame:
-    """First count-crosswalk pairs ordered by region, county, ratio and count."""
+    """First count-crosswalk pairs ordered by region, county, ratio and count.
+
+    Sheltered count and region name break the remaining ties, so the sample
+    is the same on every run.
+    """
     return (
         counts.join(crosswalk, "coc_code", "inner")
         .select(
@@ -164,6 +168,8 @@ def crosswalk_sample(counts: DataFrame, crosswalk: DataFrame, limit: int = 10) -
             F.asc_nulls_last("county_fips"),
             F.asc_nulls_last("overlap_ratio"),
             F.asc_nulls_last("total_homeless_count"),
+            F.asc_nulls_last("sheltered_count"),
+            F.asc_nulls_last("coc_name"),
         )
         .limit(limit)
     )

@@ -67,7 +67,7 @@ SELECT h.coc_code, h.coc_name, b.county_fips, b.overlap_ratio, h.total_homeless_
        h.sheltered_count
 FROM staged_counts h JOIN staged_crosswalk b ON h.coc_code = b.coc_code
 ORDER BY h.coc_code NULLS LAST, b.county_fips NULLS LAST, b.overlap_ratio NULLS LAST,
-         h.total_homeless_count NULLS LAST
+         h.total_homeless_count NULLS LAST, h.sheltered_count NULLS LAST, h.coc_name NULLS LAST
 LIMIT 10"""
 
 BRIDGE_RETENTION_SQL = f"""{_CTES}
