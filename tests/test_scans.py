@@ -82,3 +82,9 @@ def test_workbooks_read_named_sheet_below_title_rows(spark, scratch, shared):
         ("AL", "Alpha", "1001", "2023", None),
         ("TX", "Gamma", "48001", "2022", " "),
     ]
+
+
+def test_csv_header_with_byte_order_mark(spark, scratch):
+    write(f"{scratch}/a.csv", "\ufeffcode,name\n1001,Alpha\n".encode("utf-8"))
+    df = read_csv_by_header(spark, scratch, ["name", "code"])
+    assert [tuple(r) for r in df.collect()] == [("Alpha", "1001")]
