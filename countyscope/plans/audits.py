@@ -270,6 +270,8 @@ def series_observation_audit(documents: DataFrame, start: str = OBSERVATION_STAR
 
     Works on each document's array in place with higher-order functions, so
     documents are audited row by row without exploding and regrouping.
+    ``repeated_dates`` is the observation count minus the number of distinct
+    non-null dates.
     """
     obs = F.col("observations")
     dates = F.transform(obs, lambda o: o["date"])
@@ -280,7 +282,9 @@ def series_observation_audit(documents: DataFrame, start: str = OBSERVATION_STAR
         F.size(F.filter(obs, lambda o: parse_number(o["value"]).isNull())).cast("long").alias(
             "missing_values"
         ),
-        (F.size(obs) - F.size(F.array_distinct(dates))).cast("long").alias("repeated_dates"),
+        (F.size(obs) - F.size(F.array_distinct(F.filter(dates, lambda d: d.isNotNull()))))
+        .cast("long")
+        .alias("repeated_dates"),
         F.size(F.filter(dates, lambda d: d < F.lit(start))).cast("long").alias("before_start"),
         F.array_min(dates).alias("first_date"),
         F.array_max(dates).alias("last_date"),

@@ -194,3 +194,10 @@ def test_oversized_mean_becomes_null_instead_of_failing(spark):
     fact = {(r["county_fips"], r["year"]): r for r in wh.fact_mental_health.collect()}
     assert fact[("01001", 2021)]["poor_mental_health_pct"] is None
     assert fact[("01001", 2023)]["poor_mental_health_pct"] == Decimal("17.50")
+
+
+def test_series_audit_counts_repeats_missing_and_early_dates(spark):
+    docs = [("MORTGAGE30US", [("2014-12-25", "3.8"), ("2022-01-06", "."), ("2022-01-06", "3.0"), (None, "4.0")])]
+    row = audits.series_observation_audit(Raw(spark, series_docs=docs).series).first()
+    assert (row["observations"], row["missing_values"], row["repeated_dates"], row["before_start"]) == (4, 1, 2, 1)
+    assert (row["first_date"], row["last_date"]) == ("2014-12-25", "2022-01-06")
