@@ -87,16 +87,24 @@ def health_grain(health: DataFrame) -> DataFrame:
 
 
 def dim_county_from_grain(grain: DataFrame) -> DataFrame:
+    """Distinct (county_fips, county_name, state_abbr) triples of the grain."""
     return grain.select("county_fips", "county_name", "state_abbr").distinct()
 
 
 def dim_year_from_grain(grain: DataFrame, extra_years: Sequence[int]) -> DataFrame:
+    """Distinct years of the grain plus the fixed extra years."""
     spark = grain.sparkSession
     extra = spark.createDataFrame([(int(y),) for y in extra_years], "year int")
     return grain.select("year").unionByName(extra).distinct()
 
 
 def fact_mental_health_from_grain(grain: DataFrame) -> DataFrame:
+    """Mental-health fact from the grain: exact means rounded to 2 places.
+
+    The grain's per-name sums and counts are added up per county, year and
+    value type, so a county delivered under two names still gets one mean
+    over all of its rows.
+    """
     means = []
     for name in HEALTH_MEASURES.values():
         total = F.sum(f"{name}_sum").cast(f"decimal(28,{VALUE_SCALE})")
