@@ -8,10 +8,12 @@ conversation.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countyscope.llm import decontaminate, mixing, sharding
+from countyscope.llm import chat, decontaminate, mixing, sharding, token_files
 from countyscope.llm import near_duplicates as near
 from countyscope.llm.scratch import Scratch
 from countyscope.sources.tables import read_raw
@@ -57,3 +59,21 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
     """Benchmark passages in every document."""
     documents, benchmark = (read_raw(spark, source_dir, t) for t in ("documents", "benchmark"))
     return decontaminate.find_passages(documents, benchmark).drop("items", "hits")
+
+
+def tokenize_documents(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents as token files, ending each with id 2; read them back.
+
+    ``tokenizer_dir`` holds ``word_bpe_49k.json``; by default, the environment
+    variable TOKENIZER_DIR names it.
+    """
+    path = f"{Scratch(spark, 'tokens').root}/ids"
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_files.write_token_table(read_raw(spark, source_dir, "documents"), path, tokenizer, end_id=2)
+    return token_files.read_token_table(spark, path)
+
+
+def format_conversations(conversations: DataFrame) -> DataFrame:
+    """Format conversations into windows, store them and digest what was stored."""
+    windows = Scratch(conversations.sparkSession, "chat").save(chat.format_windows(conversations))
+    return chat.digest_windows(windows)
