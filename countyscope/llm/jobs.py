@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countyscope.llm import chat, decontaminate, mixing, sharding, token_files
+from countyscope.llm import chat, decontaminate, mixing, outliers, sharding, token_files
 from countyscope.llm import near_duplicates as near
 from countyscope.llm.scratch import Scratch
 from countyscope.sources.tables import read_raw
@@ -77,3 +77,8 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
     """Format conversations into windows, store them and digest what was stored."""
     windows = Scratch(conversations.sparkSession, "chat").save(chat.format_windows(conversations))
     return chat.digest_windows(windows)
+
+
+def quality_rule_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Text statistics and the quality rules' verdict for every document."""
+    return outliers.quality_rules(read_raw(spark, source_dir, "documents"))
