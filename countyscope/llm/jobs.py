@@ -13,8 +13,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countyscope.llm import chat, decontaminate, mixing, outliers, sharding, token_files
+from countyscope.llm import chat, decontaminate, language_model, line_crf, mixing, outliers, sharding, token_files
 from countyscope.llm import near_duplicates as near
+from countyscope.llm import repeated_passages as passages
 from countyscope.llm.scratch import Scratch
 from countyscope.sources.tables import read_raw
 
@@ -82,3 +83,20 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
 def quality_rule_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Text statistics and the quality rules' verdict for every document."""
     return outliers.quality_rules(read_raw(spark, source_dir, "documents"))
+
+
+def classify_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality score of every document, from a model fitted to the labels."""
+    documents, labels = (read_raw(spark, source_dir, t) for t in ("documents", "labels"))
+    return line_crf.score_quality(documents, line_crf.train(documents, labels))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Passages that each document shares with others."""
+    return passages.find_repeats(read_raw(spark, source_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much closer each document is to the good ones than to all."""
+    documents, labels = (read_raw(spark, source_dir, t) for t in ("documents", "labels"))
+    return language_model.score_by_difference(documents, labels)

@@ -65,46 +65,38 @@ def shingle_signatures(docs: DataFrame, width: int, banding: minhash.Banding) ->
     return docs.select("doc_id", "text", "text_hash").mapInArrow(sign, schema)
 
 
-def bucket_links(signatures: DataFrame) -> DataFrame:
+def bucket_links(keyed: DataFrame) -> DataFrame:
     """Tie every member of a band's bucket to the bucket's smallest member.
 
-    Linear in the members of a bucket: all sets of a bucket end up connected
-    without listing its pairs.
+    ``keyed`` has a ``node`` and a ``key`` of it per row.  Linear in the
+    members of a bucket: all sets of a bucket end up connected without listing
+    its pairs.
     """
-    keyed = signatures.select("node", F.explode("keys").alias("key"))
     buckets = keyed.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("top")).where("b < top")
     return keyed.join(buckets.select("key", "b"), "key").select(F.col("node").alias("a"), "b")
 
 
-def verified_links(docs: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links between the shingle sets of each candidate group, checked on full sets.
+def with_blocks(members: DataFrame) -> DataFrame:
+    """Add the number of ``blocks`` that each candidate group is dealt into.
 
-    ``members`` has ``node``, ``root`` (its group), ``doc_id`` (a document with
-    that set) and ``n_shingles``.  Groups of any size are dealt into blocks of
-    bounded size, and each pair of blocks is one unit of work; a unit returns
-    a star for each connected part, never its pairs.
+    ``members`` has ``root`` (the group) and ``n_shingles``.
     """
     sizes = members.groupBy("root").agg(
         F.greatest(
             F.ceil(F.count(F.lit(1)) / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES), F.lit(1)
         ).cast("int").alias("blocks")
     )
-    dealt = members.join(sizes, "root").select("root", "node", "blocks", F.col("doc_id").alias("member_id"))
+    return members.join(sizes, "root")
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, last, values, bounds in _sets(batch.column("text"), width):
-                full = np.diff(bounds) > 0
-                nodes = np.zeros(len(full), np.int64)
-                if full.any():
-                    nodes[full] = minhash.set_digest(values, np.append(bounds[:-1][full], len(values)))
-                part = batch.slice(first, last - first)
-                same = full & (nodes == np.asarray(part.column("node")))
-                out = pa.RecordBatch.from_arrays(
-                    [part.column("root"), part.column("node"), part.column("blocks"), _lists(values, bounds)],
-                    ["root", "node", "blocks", "shingles"],
-                )
-                yield out.filter(pa.array(same))
+
+def link_sets(sets: DataFrame, percent: int) -> DataFrame:
+    """Links between similar sets of each candidate group, by exact Jaccard similarity.
+
+    ``sets`` has ``root`` (the group), ``node``, ``blocks`` and ``shingles``.
+    Groups of any size are dealt into blocks of bounded size, and each pair of
+    blocks is one unit of work; a unit returns a star for each connected part,
+    never its pairs.
+    """
 
     def link(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
@@ -124,12 +116,6 @@ def verified_links(docs: DataFrame, members: DataFrame, width: int, percent: int
         a, b = minhash.spanning_links(i, j, len(nodes))
         return pa.table({"a": nodes[a], "b": nodes[b]})
 
-    texts = docs.select("doc_id", "text").join(
-        small_side(dealt, 40), F.col("doc_id").eqNullSafe(F.col("member_id"))
-    )
-    sets = texts.select("root", "node", "blocks", "text").mapInArrow(
-        gather, "root bigint, node bigint, blocks int, shingles array<bigint>"
-    )
     own = F.pmod(F.xxhash64("node"), "blocks").cast("int")
     units = sets.select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), F.expr("blocks - 1"))).alias("other"))
     units = units.select(
@@ -143,6 +129,37 @@ def verified_links(docs: DataFrame, members: DataFrame, width: int, percent: int
     return units.groupBy("root", "first", "second").applyInArrow(link, "a bigint, b bigint")
 
 
+def member_sets(docs: DataFrame, members: DataFrame, width: int) -> DataFrame:
+    """Full shingle sets of the members of candidate groups, from their texts.
+
+    ``members`` has ``node``, ``root``, ``doc_id`` (a document with that set)
+    and ``n_shingles``.
+    """
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last, values, bounds in _sets(batch.column("text"), width):
+                full = np.diff(bounds) > 0
+                nodes = np.zeros(len(full), np.int64)
+                if full.any():
+                    nodes[full] = minhash.set_digest(values, np.append(bounds[:-1][full], len(values)))
+                part = batch.slice(first, last - first)
+                same = full & (nodes == np.asarray(part.column("node")))
+                out = pa.RecordBatch.from_arrays(
+                    [part.column("root"), part.column("node"), part.column("blocks"), _lists(values, bounds)],
+                    ["root", "node", "blocks", "shingles"],
+                )
+                yield out.filter(pa.array(same))
+
+    dealt = with_blocks(members).select("root", "node", "blocks", F.col("doc_id").alias("member_id"))
+    texts = docs.select("doc_id", "text").join(
+        small_side(dealt, 40), F.col("doc_id").eqNullSafe(F.col("member_id"))
+    )
+    return texts.select("root", "node", "blocks", "text").mapInArrow(
+        gather, "root bigint, node bigint, blocks int, shingles array<bigint>"
+    )
+
+
 def near_duplicates(
     docs: DataFrame, width: int = 5, percent: int = 80, banding: minhash.Banding = BANDING
 ) -> DataFrame:
@@ -169,10 +186,10 @@ def near_duplicates(
         F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles")
     )
 
-    groups = connected_components(bucket_links(signatures), scratch)
-    members = scratch.save(_with_roots(groups).join(nodes, "node"))
-    components = connected_components(verified_links(docs, members, width, percent), scratch)
-    linked = _with_roots(components).join(members.select("node", "doc_id"), "node")
+    groups = connected_components(bucket_links(signatures.select("node", F.explode("keys").alias("key"))), scratch)
+    members = scratch.save(with_roots(groups).join(nodes, "node"))
+    components = connected_components(link_sets(member_sets(docs, members, width), percent), scratch)
+    linked = with_roots(components).join(members.select("node", "doc_id"), "node")
     linked = scratch.save(
         linked.join(linked.groupBy("root").agg(F.min("doc_id").alias("component_id")), "root").drop("doc_id")
     )
@@ -193,7 +210,7 @@ def near_duplicates(
     )
 
 
-def _with_roots(components: DataFrame) -> DataFrame:
+def with_roots(components: DataFrame) -> DataFrame:
     """Components with a row for each root as well."""
     roots = components.select(F.col("root").alias("node"), "root").distinct()
     return components.unionByName(roots)
