@@ -105,3 +105,28 @@ def spanning_links(i: np.ndarray, j: np.ndarray, size: int) -> tuple[np.ndarray,
             break
     node = np.flatnonzero(label != np.arange(size))
     return node, label[node]
+
+
+def similar_in_groups(
+    group: np.ndarray, values: np.ndarray, bounds: np.ndarray, percent: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the similar pairs within many small groups of sets at once.
+
+    Sorting puts equal values of a group side by side; each two of them count
+    one shared value for their pair.
+    """
+    sizes = np.diff(bounds)
+    member = np.repeat(np.arange(len(sizes)), sizes)
+    keys = mix(values ^ (group[member].astype(np.uint64) * np.uint64(0x9FB21C651E98DF25)))
+    order = np.argsort(keys, kind="stable")
+    keys, member = keys[order], member[order]
+    at, found, step = np.arange(len(keys)), [], 1
+    while len(at := at[at + step < len(keys)]) and len(at := at[keys[at] == keys[at + step]]):
+        found.append(member[at + step] * len(sizes) + member[at])
+        step += 1
+    if not found:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    pairs, shared = np.unique(np.concatenate(found), return_counts=True)
+    i, j = pairs // len(sizes), pairs % len(sizes)
+    keep = 100 * shared >= percent * (sizes[i] + sizes[j] - shared)
+    return i[keep], j[keep]

@@ -17,6 +17,8 @@ from countyscope.llm.scratch import Scratch, small_side
 BANDING = minhash.Banding(bands=32, rows=6)
 #: One verifying task holds the sets of two blocks, each of about so many sets and shingles.
 BLOCK_SETS, BLOCK_SHINGLES = 1024, 2_000_000
+#: Units of up to so many sets are compared together, about so many paired values at a time.
+SMALL_UNIT, PAIRED_VALUES = 64, 8_000_000
 
 
 def _sets(column: pa.Array, width: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -98,23 +100,20 @@ def link_sets(sets: DataFrame, percent: int) -> DataFrame:
     never its pairs.
     """
 
-    def link(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        side, nodes = np.asarray(table.column("side")), np.asarray(table.column("node"))
-        lists = table.column("shingles").combine_chunks()
-        values, bounds = np.asarray(lists.values).view(np.uint64), np.asarray(lists.offsets)
-
-        def pick(which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            sizes = np.diff(bounds)[which]
-            out = np.concatenate([[0], np.cumsum(sizes)])
-            at = np.repeat(bounds[:-1][which] - out[:-1], sizes) + np.arange(out[-1])
-            return values[at], out
-
-        left, right = np.flatnonzero(side != 1), np.flatnonzero(side == 1)
-        i, j = minhash.similar_pairs(pick(left), pick(right) if len(right) else None, percent)
-        i, j = left[i], (right if len(right) else left)[j]
-        a, b = minhash.spanning_links(i, j, len(nodes))
-        return pa.table({"a": nodes[a], "b": nodes[b]})
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            if batch.num_rows:
+                held.append(batch)
+                last = _unit_starts(held[-1])[-1]
+                if last:
+                    yield from _links([*held[:-1], batch.slice(0, last)], percent)
+                    held = [batch.slice(last)]
+                elif len(held) > 1 and not _same_unit(held[-2], batch):
+                    yield from _links(held[:-1], percent)
+                    held = [batch]
+        if held:
+            yield from _links(held, percent)
 
     own = F.pmod(F.xxhash64("node"), "blocks").cast("int")
     units = sets.select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), F.expr("blocks - 1"))).alias("other"))
@@ -126,7 +125,55 @@ def link_sets(sets: DataFrame, percent: int) -> DataFrame:
         "node",
         "shingles",
     )
-    return units.groupBy("root", "first", "second").applyInArrow(link, "a bigint, b bigint")
+    unit = ["root", "first", "second"]
+    return units.repartition(*unit).sortWithinPartitions(*unit).mapInArrow(link, "a bigint, b bigint")
+
+
+def _unit_starts(rows: pa.RecordBatch) -> np.ndarray:
+    """First rows of the units of work in sorted rows."""
+    new = np.ones(rows.num_rows, dtype=bool)
+    new[1:] = False
+    for name in ("root", "first", "second"):
+        column = np.asarray(rows.column(name))
+        new[1:] |= column[1:] != column[:-1]
+    return np.flatnonzero(new)
+
+
+def _same_unit(a: pa.RecordBatch, b: pa.RecordBatch) -> bool:
+    return all(a.column(c)[a.num_rows - 1].as_py() == b.column(c)[0].as_py() for c in ("root", "first", "second"))
+
+
+def _links(batches: list[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Stars of the similar sets in whole units; small units are compared together."""
+    rows = pa.Table.from_batches(batches).combine_chunks().to_batches()[0]
+    starts = np.append(_unit_starts(rows), rows.num_rows)
+    side, nodes = np.asarray(rows.column("side")), np.asarray(rows.column("node"))
+    lists = rows.column("shingles")
+    values, bounds = np.asarray(lists.values).view(np.uint64), np.asarray(lists.offsets).astype(np.int64)
+
+    def pick(which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        sizes = np.diff(bounds)[which]
+        out = np.concatenate([[0], np.cumsum(sizes)])
+        at = np.repeat(bounds[:-1][which] - out[:-1], sizes) + np.arange(out[-1])
+        return values[at], out
+
+    def stars(which: np.ndarray, i: np.ndarray, j: np.ndarray) -> pa.RecordBatch:
+        a, b = minhash.spanning_links(i, j, len(which))
+        return pa.RecordBatch.from_arrays([pa.array(nodes[which[a]]), pa.array(nodes[which[b]])], ["a", "b"])
+
+    members = np.diff(starts)
+    small = members <= SMALL_UNIT
+    for k in np.flatnonzero(~small):
+        which = np.arange(starts[k], starts[k + 1])
+        left, right = np.flatnonzero(side[which] != 1), np.flatnonzero(side[which] == 1)
+        i, j = minhash.similar_pairs(pick(which[left]), pick(which[right]) if len(right) else None, percent)
+        yield stars(which, left[i], (right if len(right) else left)[j])
+    work = np.cumsum(np.where(small, members * (bounds[starts[1:]] - bounds[starts[:-1]]), 0)) // PAIRED_VALUES
+    for part in np.unique(work[small]):
+        units = np.flatnonzero(small & (work == part))
+        group = np.repeat(units, members[units])
+        which = np.repeat(starts[units] - np.append(0, np.cumsum(members[units])[:-1]), members[units]) + np.arange(len(group))
+        yield stars(which, *minhash.similar_in_groups(group, *pick(which), percent))
 
 
 def member_sets(docs: DataFrame, members: DataFrame, width: int) -> DataFrame:

@@ -17,8 +17,9 @@ from countyscope.llm.scratch import Scratch, small_side
 #: Words of a paragraph, and the run of words that has at least one start of a paragraph.
 LENGTH, GAP = 25, 26
 WIDTH = 5
-#: Equal paragraphs always collide, those at a similarity of 0.8 in 95 of 100 cases.
-BANDING = minhash.Banding(bands=3, rows=2)
+#: Equal paragraphs always collide, those at a similarity of 0.8 in 79 of 100 cases;
+#: a passage has several paragraphs, and one that collides is enough to find it.
+BANDING = minhash.Banding(bands=3, rows=4)
 
 
 def paragraph_starts(runs: np.ndarray, bounds: np.ndarray) -> np.ndarray:
