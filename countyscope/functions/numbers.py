@@ -24,9 +24,11 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # vertical tab, form feed and carriage return.
 WHITESPACE = " \t\n\u000b\f\r"
 
-# Scale used when summing measured values exactly: enough for every value as
-# written in the extracts (at most three decimals today).
-VALUE_SCALE = 6
+# Decimal places kept when summing measured values exactly for a rounded mean.
+VALUE_SCALE = 10
+
+# Digits of rounded values until the width checks have passed.
+WIDE_DIGITS = 24
 
 
 def _col(c: Column | str) -> Column:
@@ -61,31 +63,43 @@ def parse_count(c: Column | str) -> Column:
     return F.when(whole, v.cast("long").cast("int"))
 
 
-def to_fixed(c: Column | str, precision: int, scale: int) -> Column:
-    """Round half away from zero to ``scale`` places and store as a decimal.
+def _fixed_or_largest(c: Column, precision: int, scale: int) -> Column:
+    """The value as a decimal; one that doesn't fit becomes the largest that does."""
+    largest = "9" * (precision - scale)
+    kind = f"decimal({precision},{scale})"
+    return F.coalesce(
+        c.try_cast(kind), F.when(c > 0, F.lit(largest).cast(kind)).when(c < 0, F.lit(f"-{largest}").cast(kind))
+    )
+
 
-    A value that does not fit the precision becomes null instead of failing,
-    so the width checks can still report the rest of the table.
+def to_fixed(c: Column | str, scale: int) -> Column:
+    """Round half away from zero to ``scale`` places and store as a wide decimal.
+
+    The decimal has 24 digits, far more than any declared column, so a value
+    that is too large for its column reaches the width checks as it is.
     """
-    return F.round(_col(c), scale).try_cast(f"decimal({precision},{scale})")
+    return _fixed_or_largest(F.round(_col(c), scale), WIDE_DIGITS, scale)
 
 
 def exact_sum(c: Column | str) -> Column:
-    """Exact sum of a double column taken at ``VALUE_SCALE`` decimals."""
-    return F.sum(_col(c).cast(f"decimal({18 + VALUE_SCALE},{VALUE_SCALE})"))
+    """Exact sum of a column of measured values, as a decimal.
+
+    Values count to ``VALUE_SCALE`` places, which is beyond what the extracts
+    write; sizes of 10**17 and more count as 10**17, which no width allows.
+    """
+    return F.sum(_fixed_or_largest(_col(c), 17 + VALUE_SCALE, VALUE_SCALE))
+
+
+def rounded_quotient(total: Column, count: Column, scale: int) -> Column:
+    """An exact sum divided by a count and rounded once, half away from zero."""
+    n = count.cast("decimal(19,0)")
+    return to_fixed(F.try_divide(total, F.when(n > 0, n)), scale)
 
 
-def exact_mean(c: Column | str, scale: int | None = None) -> Column:
-    """Aggregate: exact mean of the non-null values, null when there are none.
+def exact_mean(c: Column | str, scale: int) -> Column:
+    """Aggregate: mean of the non-null values, null when there are none.
 
-    With ``scale`` the mean is rounded half away from zero to that many
-    places and returned as a decimal; without it the exact quotient is
-    returned as a double.  The sum is kept to 28 digits and the count to 10 so
-    that Spark's decimal division keeps 17 fractional digits.
+    The values are summed exactly, so the mean is rounded once, half away
+    from zero, however the rows are partitioned.
     """
-    s = exact_sum(c).cast(f"decimal(28,{VALUE_SCALE})")
-    n = F.count(_col(c)).cast("decimal(10,0)")
-    q = F.try_divide(s, F.when(n > 0, n))
-    if scale is None:
-        return q.cast("double")
-    return F.round(q, scale)
+    return rounded_quotient(exact_sum(c), F.count(_col(c)), scale)

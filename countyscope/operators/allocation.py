@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countyscope.functions.numbers import VALUE_SCALE
-
 
 def normalize_weights(
     df: DataFrame, group_col: str, weight_col: str, out_col: str
@@ -19,17 +17,12 @@ def normalize_weights(
     to zero.  The group sums are computed with a partially aggregated
     ``groupBy`` and joined back many-to-one, rather than a window over each
     group, so a group holding a large share of the rows is summed map-side
-    instead of being sorted in one task.  The sum is exact, so the ratio does
-    not depend on partitioning.
+    instead of being sorted in one task.
     """
     totals = (
         df.where(F.col(group_col).isNotNull())
         .groupBy(group_col)
-        .agg(
-            F.sum(F.col(weight_col).cast(f"decimal({18 + VALUE_SCALE},{VALUE_SCALE})"))
-            .cast("double")
-            .alias("_group_total")
-        )
+        .agg(F.sum(F.col(weight_col).cast("double")).alias("_group_total"))
     )
     return df.join(totals, group_col, "left").withColumn(
         out_col, F.try_divide(F.col(weight_col), F.col("_group_total"))

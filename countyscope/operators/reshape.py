@@ -19,16 +19,14 @@ def resample_annual(
 ) -> DataFrame:
     """Mean of the non-null values per key and calendar year of ``date_col``.
 
-    Years without any value do not appear.  The mean is exact (decimal sum
-    divided once), so it does not depend on how rows are partitioned.  The
-    aggregate is algebraic, so Spark combines it map-side before the shuffle
+    Years without any value do not appear.  The aggregate is algebraic, so Spark combines it map-side before the shuffle
     and a series holding most of the observations does not pile up in one
     task.
     """
     return (
         df.where(F.col(value_col).isNotNull())
         .groupBy(*keys, F.year(date_col).alias("year"))
-        .agg(exact_mean(value_col).alias(out_col))
+        .agg(F.avg(value_col).alias(out_col))
     )
 
 
@@ -39,7 +37,6 @@ def pivot_mean(
     value_col: str,
     columns: Mapping[str, str],
     scale: int,
-    precision: int,
 ) -> DataFrame:
     """Pivot long rows to one row per ``index`` with one column per pivot value.
 
@@ -48,13 +45,10 @@ def pivot_mean(
     half away from zero to ``scale`` places; a cell with no values is null.
     Every index group appears, including groups that hold only other pivot
     values.  The pivot values are listed explicitly, so no discovery job runs,
-    and the whole pivot is one partially aggregated ``groupBy``.  A mean too
-    large for ``precision`` becomes null instead of failing the job.
+    and the whole pivot is one partially aggregated ``groupBy``.
     """
     aggs: list[Column] = []
     for pivot_value, name in columns.items():
         cell = F.when(F.col(pivot_col) == F.lit(pivot_value), F.col(value_col))
-        aggs.append(
-            exact_mean(cell, scale).try_cast(f"decimal({precision},{scale})").alias(name)
-        )
+        aggs.append(exact_mean(cell, scale).alias(name))
     return df.groupBy(*index).agg(*aggs)

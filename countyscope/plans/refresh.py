@@ -26,6 +26,7 @@ from countyscope.plans.staging import COUNT_YEAR
 from countyscope.plans.warehouse import (
     FACT_ID_ORDER,
     REFRESH_SCHEMA,
+    STORED_TYPES,
     TABLES,
     Warehouse,
     build_bridge,
@@ -64,12 +65,17 @@ def _row_counts(wh: Warehouse) -> DataFrame:
 
 
 def write_warehouse(wh: Warehouse, root: str) -> str:
-    """Write the seven tables as a new version under ``root`` and publish it."""
+    """Write the seven tables as a new version under ``root`` and publish it.
+
+    Rounded columns are narrowed to their declared types; a value that doesn't
+    fit fails the write, and nothing is published.
+    """
     spark = wh.dim_county.sparkSession
     version = store.new_version()
 
     def write(name: str, df: DataFrame) -> None:
         path = f"{root}/{version}/{name}"
+        df = df.withColumns({c: F.col(c).cast(kind) for c, kind in STORED_TYPES.get(name, {}).items()})
         if name in FACT_ID_ORDER:
             numbered = with_sequential_id(df, FACT_ID_ORDER[name])
             numbered.select(*FACT_COLUMNS[name]).write.mode("errorifexists").partitionBy(

@@ -67,7 +67,7 @@ def rounded_sum(expr: str) -> str:
 
 
 def exact_mean_double(expr: str) -> str:
-    return f"(sum(CAST({expr} AS DECIMAL(24,6)))::DOUBLE / count({expr}))"
+    return f"avg({expr})"
 
 
 def health_staged(value_type: str) -> str:
@@ -130,7 +130,7 @@ crosswalk_kept AS (
   SELECT * FROM crosswalk_rows WHERE county_fips IS NOT NULL AND pct IS NOT NULL
 ),
 crosswalk_totals AS (
-  SELECT coc_code, sum(CAST(pct AS DECIMAL(24,6)))::DOUBLE AS total
+  SELECT coc_code, sum(pct) AS total
   FROM crosswalk_kept WHERE coc_code IS NOT NULL GROUP BY coc_code
 ),
 staged_crosswalk AS (
@@ -152,16 +152,16 @@ dim_coc AS (
 ),
 bridge AS (
   SELECT coc_code, county_fips,
-         TRY_CAST(CAST(overlap_ratio AS VARCHAR) AS DECIMAL(5,4)) AS overlap_ratio
+         TRY_CAST(CAST(overlap_ratio AS VARCHAR) AS DECIMAL(24,4)) AS overlap_ratio
   FROM staged_crosswalk
   WHERE county_fips IN (SELECT county_fips FROM dim_county)
     AND coc_code IN (SELECT coc_code FROM dim_coc)
 ),
 fact_mental_health AS (
   SELECT county_fips, year,
-         {rounded_mean("CASE WHEN measure_id = 'MHLTH' THEN data_value END", 'DECIMAL(7,2)')}
+         {rounded_mean("CASE WHEN measure_id = 'MHLTH' THEN data_value END", 'DECIMAL(24,2)')}
            AS poor_mental_health_pct,
-         {rounded_mean("CASE WHEN measure_id = 'SLEEP' THEN data_value END", 'DECIMAL(7,2)')}
+         {rounded_mean("CASE WHEN measure_id = 'SLEEP' THEN data_value END", 'DECIMAL(24,2)')}
            AS poor_sleep_pct,
          data_value_type
   FROM county_health WHERE county_fips IS NOT NULL
@@ -171,7 +171,7 @@ housing_years AS (
   SELECT * FROM staged_housing WHERE year IN (2022, 2023) AND value IS NOT NULL
 ),
 county_hpi AS (
-  SELECT county_fips, year, {rounded_mean('value', 'DECIMAL(12,2)')} AS housing_price_index
+  SELECT county_fips, year, {rounded_mean('value', 'DECIMAL(24,2)')} AS housing_price_index
   FROM housing_years
   WHERE rate_geography_level = 'county' AND county_fips IS NOT NULL
     AND measure_name = 'housing_price_index'
@@ -179,18 +179,18 @@ county_hpi AS (
 ),
 national_values AS (
   SELECT year,
-         {rounded_mean("CASE WHEN measure_name = 'mortgage_rate_30yr' THEN value END", 'DECIMAL(12,2)')}
+         {rounded_mean("CASE WHEN measure_name = 'mortgage_rate_30yr' THEN value END", 'DECIMAL(24,2)')}
            AS mortgage_rate_30yr,
-         {rounded_mean("CASE WHEN measure_name = 'average_rent' THEN value END", 'DECIMAL(12,2)')}
+         {rounded_mean("CASE WHEN measure_name = 'average_rent' THEN value END", 'DECIMAL(24,2)')}
            AS average_rent
   FROM housing_years WHERE rate_geography_level = 'national'
   GROUP BY year
 ),
 fact_housing AS (
   SELECT c.county_fips, c.year, 'county' AS rate_geography_level,
-         TRY_CAST(c.housing_price_index AS DECIMAL(10,2)) AS housing_price_index,
-         TRY_CAST(n.mortgage_rate_30yr AS DECIMAL(5,2)) AS mortgage_rate_30yr,
-         TRY_CAST(n.average_rent AS DECIMAL(10,2)) AS average_rent
+         c.housing_price_index,
+         n.mortgage_rate_30yr,
+         n.average_rent
   FROM county_hpi c LEFT JOIN national_values n ON c.year = n.year
   WHERE c.county_fips IN (SELECT county_fips FROM dim_county)
 ),

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from countyscope.functions.numbers import VALUE_SCALE, exact_mean, exact_sum, to_fixed
+from countyscope.functions.numbers import exact_mean, exact_sum, rounded_quotient, to_fixed
 from countyscope.functions.text import same_text
 from countyscope.operators.allocation import keep_known
 from countyscope.operators.keys import with_sequential_id
@@ -107,10 +107,7 @@ def fact_mental_health_from_grain(grain: DataFrame) -> DataFrame:
     """
     means = []
     for name in HEALTH_MEASURES.values():
-        total = F.sum(f"{name}_sum").cast(f"decimal(28,{VALUE_SCALE})")
-        n = F.sum(f"{name}_n").cast("decimal(10,0)")
-        mean = F.round(F.try_divide(total, F.when(n > 0, n)), 2)
-        means.append(mean.try_cast("decimal(7,2)").alias(name))
+        means.append(rounded_quotient(F.sum(f"{name}_sum"), F.sum(f"{name}_n"), 2).alias(name))
     return (
         grain.where(F.col("county_fips").isNotNull())
         .groupBy("county_fips", "year", "data_value_type")
@@ -143,7 +140,7 @@ def build_bridge(crosswalk: DataFrame, dim_county: DataFrame, dim_coc: DataFrame
     """
     known = keep_known(crosswalk, [(dim_county, "county_fips"), (dim_coc, "coc_code")])
     return known.select(
-        "coc_code", "county_fips", to_fixed("overlap_ratio", 5, 4).alias("overlap_ratio")
+        "coc_code", "county_fips", to_fixed("overlap_ratio", 4).alias("overlap_ratio")
     )
 
 
@@ -182,7 +179,6 @@ def build_fact_housing(
         "value",
         {"mortgage_rate_30yr": "mortgage_rate_30yr", "average_rent": "average_rent"},
         scale=2,
-        precision=12,
     )
     joined = county.join(F.broadcast(national), "year", "left")
     known = keep_known(joined, [(dim_county, "county_fips")])
@@ -190,9 +186,9 @@ def build_fact_housing(
         "county_fips",
         "year",
         F.lit("county").alias("rate_geography_level"),
-        to_fixed("housing_price_index", 10, 2).alias("housing_price_index"),
-        to_fixed("mortgage_rate_30yr", 5, 2).alias("mortgage_rate_30yr"),
-        to_fixed("average_rent", 10, 2).alias("average_rent"),
+        "housing_price_index",
+        "mortgage_rate_30yr",
+        "average_rent",
     )
 
 
@@ -284,6 +280,17 @@ REQUIRED = {
     "fact_homelessness": ("coc_code", "year"),
 }
 
+# Types of the rounded columns in a stored warehouse, which has passed the checks.
+STORED_TYPES = {
+    "bridge_coc_county": {"overlap_ratio": "decimal(5,4)"},
+    "fact_mental_health": {"poor_mental_health_pct": "decimal(5,2)", "poor_sleep_pct": "decimal(5,2)"},
+    "fact_housing": {
+        "housing_price_index": "decimal(10,2)",
+        "mortgage_rate_30yr": "decimal(5,2)",
+        "average_rent": "decimal(10,2)",
+    },
+}
+
 # Declared widths: characters for text, magnitude for numbers.
 WIDTHS = {
     "dim_county": {"county_fips": MaxLength(5), "county_name": MaxLength(100), "state_abbr": MaxLength(2)},

@@ -9,7 +9,7 @@ repeating no row.
 * ``stage_health_stream`` stages health rows one by one with the batch
   rules.  Kept rows go to the staging table and unparseable rows to a
   quarantine table, both through Spark's exactly-once file sink.
-* ``annualize_series_stream`` keeps a running exact sum and count per series
+* ``annualize_series_stream`` keeps a running sum and count per series
   and year in the streaming state store and, after each trigger, publishes
   the years whose mean changed.
 * ``merge_latest`` / ``upsert_latest_stream`` merge landed health
@@ -23,7 +23,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countyscope.functions.numbers import VALUE_SCALE, exact_sum
 from countyscope.plans.staging import (
     CRUDE,
     NATIONAL_MEASURES,
@@ -39,7 +38,11 @@ HEALTH_KEY = ("county_fips", "year", "measure_id", "data_value_type")
 
 
 def _landing(spark: SparkSession, landing_dir: str, glob: str, schema, max_files: int | None):
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+    """Stream of the files that land in a folder, whatever their date.
+
+    Spark by default skips files a week older than the newest one it has seen.
+    """
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob).option("maxFileAge", "36500d")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(landing_dir)
@@ -87,7 +90,7 @@ def annualize_series_stream(
 ):
     """Start the running annual mean of the national series.
 
-    The state per (series, year) is an exact decimal sum and a count, kept
+    The state per (series, year) is a sum and a count, kept
     by Spark's state store.  After each trigger the changed (series, year)
     rows are appended to ``updates_path`` tagged with the trigger's batch id;
     ``read_annual_means`` reads the newest row per key.  A replayed trigger
@@ -96,7 +99,7 @@ def annualize_series_stream(
     src = _landing(spark, landing_dir, glob, series_schema(), max_files_per_trigger)
     obs = series_observations(src, NATIONAL_MEASURES, OBSERVATION_START)
     running = obs.groupBy("series_id", "measure_name", F.year("date").alias("year")).agg(
-        exact_sum("value").alias("value_sum"), F.count("value").alias("value_count")
+        F.sum("value").alias("value_sum"), F.count("value").alias("value_count")
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -119,12 +122,10 @@ def read_annual_means(spark: SparkSession, updates_path: str) -> DataFrame:
     latest = updates.groupBy("series_id", "measure_name", "year").agg(
         F.max_by(F.struct("value_sum", "value_count"), "batch_id").alias("s")
     )
-    total = F.col("s.value_sum").cast(f"decimal(28,{VALUE_SCALE})")
-    n = F.col("s.value_count").cast("decimal(10,0)")
     return latest.select(
         "series_id",
         "measure_name",
-        F.try_divide(total, F.when(n > 0, n)).cast("double").alias("value"),
+        F.try_divide("s.value_sum", "s.value_count").alias("value"),
         F.col("year").cast("int").alias("year"),
         F.lit(None).cast("string").alias("county_fips"),
         F.lit("national").alias("rate_geography_level"),

@@ -1,9 +1,9 @@
 """Runnable incremental jobs over a landing folder of extracts.
 
 Each job treats ``source_dir`` as the landing folder, processes every file
-landed so far (``availableNow``), stops, and returns what it published.  Run
-again after new files land, with the same output and checkpoint folders, it
-processes only the new files.
+landed so far (``availableNow``), stops, and returns what it has published for
+that folder.  Output and progress are kept per landing folder, so a later run
+processes only the files that are new.
 """
 
 from __future__ import annotations
@@ -15,6 +15,10 @@ from countyscope.sources.tables import PLACES_EXTRACT, SERIES_DOCUMENTS, raw_pat
 from countyscope.streaming import incremental
 
 
+# Part of the folder names; a change of what the streams store needs a new one.
+STATE_VERSION = "v1"
+
+
 def landing(spark: SparkSession, source_dir: str, table: str) -> tuple[str, str]:
     """Folder to stream and file pattern for one extract of ``source_dir``.
 
@@ -28,9 +32,14 @@ def landing(spark: SparkSession, source_dir: str, table: str) -> tuple[str, str]
     return path, "*.parquet"
 
 
+def stream_folder(spark: SparkSession, source_dir: str, job: str) -> str:
+    """Where a job keeps its output and progress for one landing folder."""
+    return f"{store.source_root(spark, source_dir)}/streams/{job}-{STATE_VERSION}"
+
+
 def health_stream_stage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage landed health extracts incrementally; returns the staged rows."""
-    run = store.run_folder(spark, "health_stream")
+    run = stream_folder(spark, source_dir, "health_staging")
     folder, pattern = landing(spark, source_dir, PLACES_EXTRACT)
     queries = incremental.stage_health_stream(
         spark,
@@ -47,7 +56,7 @@ def health_stream_stage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def series_stream_annualize(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running annual means of the national series; returns the current means."""
-    run = store.run_folder(spark, "series_stream")
+    run = stream_folder(spark, source_dir, "annual_series")
     folder, pattern = landing(spark, source_dir, SERIES_DOCUMENTS)
     q = incremental.annualize_series_stream(
         spark, folder, f"{run}/annual_updates", f"{run}/_checkpoint", glob=pattern
@@ -58,7 +67,7 @@ def series_stream_annualize(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def health_upsert_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge landed health deliveries into the latest-estimate keyed table."""
-    run = store.run_folder(spark, "health_latest")
+    run = stream_folder(spark, source_dir, "latest_health")
     folder, pattern = landing(spark, source_dir, PLACES_EXTRACT)
     q = incremental.upsert_latest_stream(
         spark, folder, f"{run}/health_latest", f"{run}/_checkpoint", glob=pattern

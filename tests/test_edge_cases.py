@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from countyscope.functions import normalize_fips, parse_count, parse_number
 from countyscope.functions.numbers import exact_mean
+from countyscope.operators import normalize_weights
 from countyscope.plans import audits, reports, staging, warehouse
 from countyscope.sources.sinks import write_report_json
 from fixtures import GOLDEN_CROSSWALK, GOLDEN_HEALTH, GOLDEN_PIT, Raw
@@ -188,12 +189,24 @@ def test_observations_from_json_text(spark):
     assert [tuple(r) for r in rows] == [("MORTGAGE30US", "2022-01-06", "3.0")]
 
 
-def test_oversized_mean_becomes_null_instead_of_failing(spark):
-    health = GOLDEN_HEALTH + [("2021", "AL", "Alpha", "1001", "MHLTH", "Crude prevalence", "250000")]
+def test_oversized_values_are_reported(spark):
+    health = GOLDEN_HEALTH + [
+        ("2021", "AL", "Alpha", "1001", "MHLTH", "Crude prevalence", "250000"),
+        ("2020", "AL", "Alpha", "1001", "SLEEP", "Crude prevalence", "1e20"),
+    ]
     *_, wh = build(Raw(spark, health=health))
     fact = {(r["county_fips"], r["year"]): r for r in wh.fact_mental_health.collect()}
-    assert fact[("01001", 2021)]["poor_mental_health_pct"] is None
+    assert fact[("01001", 2021)]["poor_mental_health_pct"] == Decimal("250000.00")
     assert fact[("01001", 2023)]["poor_mental_health_pct"] == Decimal("17.50")
+    found = {(r["table_name"], r["column_name"]): r["bad_rows"] for r in warehouse.check_width(wh).collect()}
+    assert found[("fact_mental_health", "poor_mental_health_pct")] == 1
+    assert found[("fact_mental_health", "poor_sleep_pct")] == 1
+
+
+def test_tiny_percentages_give_weights_that_add_up(spark):
+    rows = spark.createDataFrame([("A", 0.0000004), ("A", 0.0000012)], "g string, pct double")
+    weights = [r["w"] for r in normalize_weights(rows, "g", "pct", "w").collect()]
+    assert sorted(weights) == pytest.approx([0.25, 0.75])
 
 
 def test_series_audit_counts_repeats_missing_and_early_dates(spark):

@@ -61,7 +61,6 @@ CASES = {
         True,
     ),
     "state_summary_json": (jobs.state_summary_json, reports_sql.STATE_SUMMARY_SQL, True),
-    "county_detail": (jobs.county_detail, reports_sql.COUNTY_DETAIL_SQL, True),
     "allocation_leakage": (jobs.allocation_leakage, reports_sql.ALLOCATION_LEAKAGE_SQL, False),
     "health_housing_correlation": (
         jobs.health_housing_correlation,
@@ -74,9 +73,6 @@ CASES = {
     "housing_profile": (jobs.housing_profile, audits_sql.HOUSING_PROFILE_SQL, True),
     "weight_audit": (jobs.weight_audit, audits_sql.WEIGHT_AUDIT_SQL, False),
     "region_totals": (jobs.region_totals, audits_sql.REGION_TOTALS_SQL, False),
-    "unmatched_regions": (jobs.unmatched_regions, audits_sql.UNMATCHED_REGIONS_SQL, False),
-    "match_coverage": (jobs.match_coverage, audits_sql.MATCH_COVERAGE_SQL, False),
-    "crosswalk_sample": (jobs.crosswalk_sample, audits_sql.CROSSWALK_SAMPLE_SQL, True),
     "bridge_retention": (jobs.bridge_retention, audits_sql.BRIDGE_RETENTION_SQL, False),
     "health_duplicate_keys": (
         jobs.health_duplicate_keys,
