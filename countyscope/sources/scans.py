@@ -5,7 +5,7 @@ All scans return text columns; the staging jobs parse them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +21,8 @@ def _nullify_empty(c: str) -> F.Column:
 def read_csv_by_header(
     spark: SparkSession,
     path: str,
-    columns: Sequence[str],
+    columns: Sequence[str] | Mapping[str, str],
     encoding: str = "UTF-8",
-    max_columns: int = 48,
-    max_broadcast_files: int = 100_000,
 ) -> DataFrame:
     """Read header CSV files, binding every file's columns by its own header.
 
@@ -37,11 +35,15 @@ def read_csv_by_header(
     is joined back by file name, and each record's values are picked at
     those positions.  All of it runs as Spark expressions.
 
-    Empty and missing fields read as null; spaces inside values are kept.
-    The scan fails when a file lacks one of ``columns`` in its header or
-    holds a record wider than ``max_columns`` fields.
+    ``columns`` are header texts, or a mapping from header text to the name
+    of the output column.  Empty and missing fields read as null; spaces
+    inside values are kept.  Files may have any number of columns; the scan
+    fails when a file lacks one of ``columns`` in its header.
     """
-    width = max_columns + 1
+    names = list(columns.values()) if isinstance(columns, Mapping) else list(columns)
+    columns = list(columns)
+    commas = F.length("value") - F.length(F.replace("value", F.lit(","), F.lit("")))
+    width = (spark.read.text(path).agg(F.max(commas)).first()[0] or 0) + 1
     schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
     raw = (
         spark.read.schema(schema)
@@ -74,25 +76,14 @@ def read_csv_by_header(
         )
         return F.when(pos > 0, F.element_at("_fields", pos)).otherwise(missing)
 
-    too_wide = F.element_at("_fields", width).isNotNull()
-    # The position table has one row per input file.  Spark has already
-    # listed the files on the driver, so the count is known: broadcast it
-    # when that bound is small, else let the join shuffle (with many files
-    # the file name is then a well-spread key).
-    if len(raw.inputFiles()) <= max_broadcast_files:
-        positions = F.broadcast(positions)
+    # One row per input file; adaptive execution broadcasts it while it is small.
     data = raw.join(positions, "_file").where(F.col("_pos") != F.col("_header_pos"))
-    picked = data.select(
-        F.when(too_wide, F.raise_error(
-            F.concat(F.lit(f"CSV record wider than {max_columns} fields: "), F.col("_file"))
-        )).alias("_check"),
-        *[pick(i, c).alias(c) for i, c in enumerate(columns)],
-    )
-    return picked.select(*[_nullify_empty(c).alias(c) for c in columns])
+    picked = data.select(*[pick(i, c).alias(name) for i, (c, name) in enumerate(zip(columns, names))])
+    return picked.select(*[_nullify_empty(name).alias(name) for name in names])
 
 
 def read_cp1252_csv(
-    spark: SparkSession, path: str, columns: Sequence[str], max_columns: int = 48
+    spark: SparkSession, path: str, columns: Sequence[str] | Mapping[str, str]
 ) -> DataFrame:
     """Read Windows-1252 header CSV files into text columns.
 
@@ -101,8 +92,8 @@ def read_cp1252_csv(
     and the 27 characters Windows-1252 assigns to bytes 0x80-0x9F are then
     restored.
     """
-    df = read_csv_by_header(spark, path, columns, "ISO-8859-1", max_columns)
-    return df.select(*[repair_cp1252(c).alias(c) for c in columns])
+    df = read_csv_by_header(spark, path, columns, "ISO-8859-1")
+    return df.select(*[repair_cp1252(c).alias(c) for c in df.columns])
 
 
 OBSERVATIONS_SCHEMA = T.StructType(

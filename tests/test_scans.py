@@ -88,3 +88,13 @@ def test_csv_header_with_byte_order_mark(spark, scratch):
     write(f"{scratch}/a.csv", "\ufeffcode,name\n1001,Alpha\n".encode("utf-8"))
     df = read_csv_by_header(spark, scratch, ["name", "code"])
     assert [tuple(r) for r in df.collect()] == [("Alpha", "1001")]
+
+
+def test_wide_csv_with_renamed_header(spark, scratch):
+    """Columns far to the right are found, and named as asked."""
+    header = [f"c{k}" for k in range(300)]
+    header[200] = "LocationID"
+    with open(f"{scratch}/wide.csv", "w", encoding="utf-8") as file:
+        file.write(",".join(header) + "\n" + ",".join(str(k) for k in range(300)) + "\n")
+    found = read_csv_by_header(spark, scratch, {"LocationID": "location_id", "c3": "c3"})
+    assert [r.asDict() for r in found.collect()] == [{"location_id": "200", "c3": "3"}]
