@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from countyscope.llm import minhash, wordhash
 from countyscope.llm.components import connected_components
-from countyscope.llm.near_duplicates import bucket_links, link_sets, with_blocks, with_roots
+from countyscope.llm.near_duplicates import BLOCK_SETS, link_sets
 from countyscope.llm.scratch import Scratch, small_side
 
 #: Words of a paragraph, and the run of words that has at least one start of a paragraph.
@@ -93,7 +93,7 @@ def paragraphs(docs: DataFrame) -> DataFrame:
 
 
 def _sets_of(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """Shingle sets of one paragraph for each node, from the whole texts."""
+    """Shingle sets of the members of buckets, from the whole texts."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,7 +120,7 @@ def _sets_of(docs: DataFrame, members: DataFrame) -> DataFrame:
     wanted = members.groupBy(F.col("doc_id").alias("member_id")).agg(
         F.collect_list(F.struct("start", "root", "node", "blocks")).alias("wanted")
     )
-    texts = docs.select("doc_id", "text").join(small_side(wanted, 200), F.col("doc_id") == F.col("member_id"))
+    texts = docs.select("doc_id", "text").join(small_side(wanted, 96, members), F.col("doc_id") == F.col("member_id"))
     return texts.select("text", "wanted").mapInArrow(
         gather, "root bigint, node bigint, blocks int, shingles array<bigint>"
     )
@@ -168,11 +168,15 @@ def find_repeats(docs: DataFrame, percent: int = 80) -> DataFrame:
     collided = scratch.save(keyed.join(shared, "key"))
     scratch.drop(found)
 
-    groups = connected_components(bucket_links(collided.select("node", "key")), scratch)
-    one_of = collided.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    one_of = collided.join(one_of, ["node", "doc_id"]).groupBy("node", "doc_id").agg(F.min("start").alias("start"))
-    members = with_roots(groups).join(one_of, "node").withColumn("n_shingles", F.lit(LENGTH - WIDTH + 1))
-    members = scratch.save(with_blocks(scratch.save(members)))
+    # Every set of a bucket once, with the first document that has it.
+    sets = collided.groupBy("key", "node").agg(
+        F.min("doc_id").alias("doc_id"), F.min_by("start", "doc_id").alias("start")
+    )
+    sets = scratch.save(sets)
+    sizes = sets.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    sizes = sizes.select("key", F.ceil(F.col("n") / BLOCK_SETS).cast("int").alias("blocks"))
+    members = scratch.save(sets.join(sizes, "key").withColumnRenamed("key", "root"))
+    scratch.drop(sets)
     clusters = connected_components(link_sets(_sets_of(docs, members), percent), scratch)
 
     placed = collided.select("doc_id", "start", "node").distinct().join(clusters, "node", "left")

@@ -41,10 +41,12 @@ class Scratch:
             jvm_path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(jvm_path, True)
 
 
-def small_side(table: DataFrame, row_bytes: int) -> DataFrame:
+def small_side(table: DataFrame, row_bytes: int, counted: DataFrame | None = None) -> DataFrame:
     """Mark a stored table for broadcast if its counted rows fit a fixed size.
 
-    Beyond ``BROADCAST_BYTES`` the table is returned as it is, and the join
-    shuffles both sides.
+    If the table holds the rows of another one in lists, ``counted`` is that
+    other one.  Beyond ``BROADCAST_BYTES`` the table is returned as it is, and
+    the join shuffles both sides.
     """
-    return F.broadcast(table) if table.count() * row_bytes <= BROADCAST_BYTES else table
+    rows = (table if counted is None else counted).count()
+    return F.broadcast(table) if rows * row_bytes <= BROADCAST_BYTES else table
