@@ -26,9 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countyscope.plans import audits, reports, staging, warehouse
-from countyscope.plans.refresh import refresh
+from countyscope.plans.refresh import read_warehouse, refresh
 from countyscope.plans.warehouse import Warehouse
 from countyscope.sources import store
+from countyscope.sources.landed import LandedSources
 from countyscope.sources.sinks import read_report_json, write_report_json
 from countyscope.sources.tables import (
     COC_COUNTY_CROSSWALK,
@@ -40,16 +41,28 @@ from countyscope.streaming.incremental import latest_candidates
 
 
 class Pipeline:
-    """Lazily built staging frames and warehouse for one source folder."""
+    """Lazily built staging frames and warehouse for one source folder.
 
-    def __init__(self, spark: SparkSession, source_dir: str, value_type: str = staging.CRUDE):
+    With a ``state``, health rows are those of its counties alone.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        source_dir: str,
+        value_type: str = staging.CRUDE,
+        state: str | None = None,
+        raw: RawSources | LandedSources | None = None,
+    ):
         self.spark = spark
-        self.raw = RawSources(spark, source_dir)
+        self.raw = raw or RawSources(spark, source_dir)
         self.value_type = value_type
+        self.state = state
 
     @cached_property
     def health(self) -> DataFrame:
-        return staging.stage_health(self.raw.places, self.value_type)
+        staged = staging.stage_health(self.raw.places, self.value_type)
+        return staged if self.state is None else warehouse.in_counties_of(staged, self.state)
 
     @cached_property
     def national(self) -> DataFrame:
@@ -165,13 +178,16 @@ def stage_crosswalk(spark: SparkSession, source_dir: str) -> DataFrame:
 STAGING_TABLES = ("cdc_places_raw", "fred_housing_raw", "hud_pit_raw", "bridge_coc_county_raw")
 
 
-def stage_all(spark: SparkSession, source_dir: str) -> dict[str, str]:
+def stage_all(
+    spark: SparkSession, source_dir: str, raw: RawSources | LandedSources | None = None
+) -> dict[str, str]:
     """Run the four extract jobs and publish a new version of each table.
 
     Returns the folder of the version written for each staging table.  The
-    extracts are independent; none reads another's staging table.
+    extracts are independent; none reads another's staging table.  ``raw``
+    replaces the extract tables of ``source_dir``.
     """
-    p = Pipeline(spark, source_dir)
+    p = Pipeline(spark, source_dir, raw=raw)
     frames = dict(zip(STAGING_TABLES, (p.health, p.housing, p.counts, p.crosswalk)))
     root = staging_root(spark, source_dir)
     return store.run_together(
@@ -204,7 +220,7 @@ def build_dim_county(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_dim_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Year dimension: county health years plus the count year."""
-    return Pipeline(spark, source_dir).direct_warehouse.dim_year
+    return warehouse.build_dim_year(Pipeline(spark, source_dir).health)
 
 
 def build_dim_coc(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -293,8 +309,33 @@ def state_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def state_summary_for(
     spark: SparkSession, source_dir: str, state: str | None, year: str | None
 ) -> DataFrame:
-    """The state summary restricted by text arguments, validated first."""
-    return reports.state_summary(Pipeline(spark, source_dir).warehouse, state, year)
+    """The state summary restricted by text arguments, validated first.
+
+    Only the counties of the state are aggregated.
+    """
+    only, _ = reports.parse_filters(state, year)
+    return reports.state_summary(Pipeline(spark, source_dir, state=only).warehouse, state, year)
+
+
+def landed_state_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The state summary from source files as they land.
+
+    ``landing_dir`` is laid out as ``countyscope.sources.landed`` says.  The
+    files are read once, into the four staging tables; the warehouse tables
+    and the report are built from those.
+    """
+    paths = stage_all(spark, landing_dir, LandedSources(spark, landing_dir))
+    health, *others = [spark.read.parquet(paths[name]) for name in STAGING_TABLES]
+    grain = store.materialize(warehouse.health_grain(health), "health_grain")
+    return reports.state_summary(warehouse.build_warehouse(health, *others, grain=grain))
+
+
+def stored_state_summary(
+    spark: SparkSession, root: str, state: str | None = None, year: str | None = None
+) -> DataFrame:
+    """The state summary over the newest warehouse published under ``root``."""
+    reports.parse_filters(state, year)
+    return reports.state_summary(read_warehouse(spark, root), state, year)
 
 
 def state_summary_filtered(spark: SparkSession, source_dir: str) -> DataFrame:

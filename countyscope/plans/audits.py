@@ -151,10 +151,16 @@ def crosswalk_sample(counts: DataFrame, crosswalk: DataFrame, limit: int = 10) -
     """First count-crosswalk pairs ordered by region, county, ratio and count.
 
     Sheltered count and region name break the remaining ties, so the sample
-    is the same on every run.
+    is the same on every run.  A crosswalk row of a counted region gives at
+    least one pair, so only the first ``limit`` of them are paired.
     """
+    first = (
+        crosswalk.join(counts.select("coc_code"), "coc_code", "left_semi")
+        .orderBy(*[F.asc_nulls_last(c) for c in ("coc_code", "county_fips", "overlap_ratio")])
+        .limit(limit)
+    )
     return (
-        counts.join(crosswalk, "coc_code", "inner")
+        counts.join(first, "coc_code", "inner")
         .select(
             "coc_code",
             "coc_name",

@@ -123,7 +123,16 @@ def build_dim_county(health: DataFrame) -> DataFrame:
 
 def build_dim_year(health: DataFrame, extra_years: Sequence[int] = (COUNT_YEAR,)) -> DataFrame:
     """Years of county health rows plus the fixed extra years."""
-    return dim_year_from_grain(health_grain(health), extra_years)
+    return dim_year_from_grain(county_rows(health), extra_years)
+
+
+def in_counties_of(health: DataFrame, state: str) -> DataFrame:
+    """Health rows of every county that has a row under ``state``.
+
+    A county delivered under two states keeps the rows of both.
+    """
+    codes = health.where(same_text("state_abbr", state)).select("county_fips")
+    return health.join(codes.distinct(), "county_fips", "left_semi")
 
 
 def build_dim_coc(counts: DataFrame) -> DataFrame:
