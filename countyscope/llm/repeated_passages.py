@@ -15,8 +15,13 @@ from countyscope.llm.near_duplicates import BLOCK_SETS, link_sets
 from countyscope.llm.scratch import Scratch, small_side
 
 #: Words of a paragraph, and the run of words that has at least one start of a paragraph.
-LENGTH, GAP = 25, 26
+LENGTH, GAP = 13, 13
+#: Shared words that make a passage; so many in a row always hold a whole paragraph.
+SHORTEST = LENGTH + GAP - 1
 WIDTH = 5
+#: A passage goes on behind up to ``EDIT`` changed, added or missing words if ``RESUME`` words agree again.
+EDIT, RESUME = 3, 3
+_SKIPS = sorted(((x, y) for x in range(EDIT + 1) for y in range(EDIT + 1) if x or y), key=lambda s: (max(s), sum(s)))
 #: Equal paragraphs always collide, those at a similarity of 0.8 in 79 of 100 cases;
 #: a passage has several paragraphs, and one that collides is enough to find it.
 BANDING = minhash.Banding(bands=3, rows=4)
@@ -27,7 +32,7 @@ def paragraph_starts(runs: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
     ``runs`` are the hashes of each text's 5-word runs.  Every ``GAP``
     consecutive places give the one with the smallest hash; so texts that share
-    more than ``GAP + LENGTH - 1`` words have a paragraph in common, wherever
+    ``GAP + LENGTH - 1`` words in a row have a paragraph in common, wherever
     the shared words stand in a line.
     """
     starts = np.diff(bounds) + WIDTH - LENGTH
@@ -126,17 +131,156 @@ def _sets_of(docs: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def _merged(starts: Column) -> Column:
-    """Ranges of words that paragraphs with these starts cover."""
+def _reach(
+    a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """How far the words from ``i`` in ``a`` and from ``j`` in ``b`` agree, edits included.
 
-    def add(spans: Column, start: Column) -> Column:
+    Each walk ends where the next one of the same alignment starts, so that
+    all of them together pass a shared text once.
+    """
+    step, base = np.arange(16), len(a) + 1
+    walks = np.sort((j - i + len(a)) * base + i)
+
+    def stops(i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        diagonal = j - i + len(a)
+        at = np.searchsorted(walks, diagonal * base + i, "right")
+        following = walks[np.minimum(at, len(walks) - 1)]
+        return np.where((at < len(walks)) & (following // base == diagonal), following % base, len(a))
+
+    a, b = (np.append(x, np.zeros(len(step) + EDIT, x.dtype)) for x in (a, b))
+    i, j, stop, live = i.copy(), j.copy(), stops(i, j), np.arange(len(i))
+    while len(live):
+        room = np.minimum(np.minimum(a_ends[live], stop[live]) - i[live], b_ends[live] - j[live])
+        same = (a[i[live, None] + step] == b[j[live, None] + step]) & (step < room[:, None])
+        run = np.where(same.all(1), len(step), same.argmin(1))
+        i[live] += run
+        j[live] += run
+        going, ended = live[run == len(step)], live[run < len(step)]
+        ended = ended[i[ended] < stop[ended]]
+        resumed = [going]
+        for x, y in _SKIPS:
+            fits = (i[ended] + x + RESUME <= a_ends[ended]) & (j[ended] + y + RESUME <= b_ends[ended])
+            near = ended[fits]
+            agree = (a[i[near, None] + x + step[:RESUME]] == b[j[near, None] + y + step[:RESUME]]).all(1)
+            found = near[agree]
+            i[found] += x
+            j[found] += y
+            stop[found] = stops(i[found], j[found])
+            resumed.append(found)
+            ended = np.setdiff1d(ended, found, assume_unique=True)
+        live = np.concatenate(resumed)
+    return i, j
+
+
+def _union(first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Joined ranges, and for each given range the joined one that holds it."""
+    order = np.argsort(first, kind="stable")
+    top = np.maximum.accumulate(end[order])
+    new = np.append(True, first[order][1:] > top[:-1])[: len(first)]
+    group = np.empty(len(first), np.int64)
+    group[order] = np.cumsum(new) - 1
+    return first[order][new], top[np.append(new[1:], True)[: len(first)]], group
+
+
+def shared_ranges(
+    a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], row: np.ndarray, i: np.ndarray, j: np.ndarray
+) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Whole shared passages around similar paragraphs of two texts per row.
+
+    ``a`` and ``b`` are word hashes with the range per row; ``i`` and ``j``
+    are the paragraphs' first words, counted from the start of their text.
+    Returns, for each side, the passages' rows, first words and ends.
+    """
+    (a, a_bounds), (b, b_bounds) = a, b
+    i, j = i + a_bounds[row], j + b_bounds[row]
+    fits = (i + LENGTH <= a_bounds[row + 1]) & (j + LENGTH <= b_bounds[row + 1])
+    row, i, j = row[fits], i[fits], j[fits]
+    # Similar paragraphs can be some words apart: take the shift at which most words agree.
+    words, most, shift = np.arange(LENGTH), np.zeros(len(i), np.int64), np.zeros(len(i), np.int64)
+    anchor = np.zeros(len(i), np.int64)
+    for d in sorted(range(-EDIT, EDIT + 1), key=abs):
+        to = j[:, None] + words + d
+        inside = (to >= b_bounds[row, None]) & (to < b_bounds[row + 1, None])
+        same = inside & (a[i[:, None] + words] == b[np.clip(to, 0, len(b) - 1)])
+        runs = np.lib.stride_tricks.sliding_window_view(same, WIDTH, axis=1).all(2)
+        better = runs.any(1) & (same.sum(1) > most)
+        most[better], shift[better], anchor[better] = same.sum(1)[better], d, runs.argmax(1)[better]
+    found = most > 0
+    row, i, j = row[found], (i + anchor)[found], (j + anchor + shift)[found]
+    if not len(row):
+        return [(row, row, row)] * 2
+    i, j, row = (x[np.unique(i * (len(b) + 1) + j, return_index=True)[1]] for x in (i, j, row))
+
+    end, other_end = _reach(a, b, i, j, a_bounds[row + 1], b_bounds[row + 1])
+    back, other_back = _reach(
+        a[::-1], b[::-1], len(a) - i, len(b) - j, len(a) - a_bounds[row], len(b) - b_bounds[row]
+    )
+    # One place between rows keeps their ranges apart.
+    first, last, group = _union(len(a) - back + row, end + row)
+    long = (last - first >= SHORTEST)[group]
+    out = []
+    for bounds, low, high in ((a_bounds, len(a) - back, end), (b_bounds, len(b) - other_back, other_end)):
+        first, last, group = _union((low + row)[long], (high + row)[long])
+        of = np.empty(len(first), np.int64)
+        of[group] = row[long]
+        out.append((of, first - of - bounds[of], last - of - bounds[of]))
+    return out
+
+
+def _passages(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Whole passages around pairs of similar paragraphs, for both documents of a pair.
+
+    ``pairs`` has ``doc_id``, ``other`` and their paragraphs' first words in
+    ``places``.  ``keeper`` is null where the document itself keeps the passage.
+    """
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = [np.asarray(batch.column(name)) for name in ("doc_id", "other")]
+            texts = [wordhash.text_bytes(batch.column(name)) for name in ("text", "other_text")]
+            for first, last in wordhash.chunks(texts[0][1] + texts[1][1]):
+                sides = []
+                for data, bounds in texts:
+                    part = bounds[first : last + 1]
+                    hashes, _, _, word_bounds = wordhash.words(data[part[0] : part[-1]], part - part[0])
+                    sides.append((hashes, word_bounds))
+                places = batch.column("places").slice(first, last - first)
+                row = np.repeat(np.arange(last - first), np.asarray(places.value_lengths()))
+                i, j = (np.asarray(places.flatten().field(name)).astype(np.int64) for name in ("start", "at"))
+                for k, (of, start, end) in enumerate(shared_ranges(*sides, row, i, j)):
+                    own, other = ids[k][first + of], ids[1 - k][first + of]
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            pa.array(own),
+                            pa.array(other, mask=own < other),
+                            pa.array(start.astype(np.int32)),
+                            pa.array(end.astype(np.int32)),
+                        ],
+                        ["repeat_id", "keeper", "first", "end"],
+                    )
+
+    others = docs.select(F.col("doc_id").alias("other"), F.col("text").alias("other_text")).join(pairs, "other")
+    both = others.join(docs.select("doc_id", "text"), "doc_id")
+    return both.select("doc_id", "other", "text", "other_text", "places").mapInArrow(
+        extend, "repeat_id bigint, keeper bigint, first int, end int"
+    )
+
+
+def _merged(ranges: Column) -> Column:
+    """Joined ranges of words."""
+
+    def add(spans: Column, span: Column) -> Column:
         last = F.element_at(spans, -1)
-        grown = F.concat(F.slice(spans, F.lit(1), F.size(spans) - 1), F.array(F.array(last[0], start + LENGTH)))
-        return F.when((F.size(spans) > 0) & (F.get(F.try_element_at(spans, F.lit(-1)), F.lit(1)) >= start), grown).otherwise(
-            F.concat(spans, F.array(F.array(start, start + LENGTH)))
+        grown = F.concat(
+            F.slice(spans, F.lit(1), F.size(spans) - 1), F.array(F.array(last[0], F.greatest(last[1], span["end"])))
+        )
+        touches = F.get(F.try_element_at(spans, F.lit(-1)), F.lit(1)) >= span["first"]
+        return F.when((F.size(spans) > 0) & touches, grown).otherwise(
+            F.concat(spans, F.array(F.array(span["first"], span["end"])))
         )
 
-    return F.aggregate(F.array_sort(starts), F.array().cast("array<array<int>>"), add)
+    return F.aggregate(F.array_sort(ranges), F.array().cast("array<array<int>>"), add)
 
 
 def _words_in(spans: Column) -> Column:
@@ -150,10 +294,12 @@ def find_repeats(docs: DataFrame, percent: int = 80) -> DataFrame:
     that depend on the words alone; line breaks don't matter, since passages
     are often pasted into lines.  Paragraphs with colliding MinHash bands are
     compared by the exact Jaccard similarity of their 5-word shingles, and
-    those at ``percent`` hundredths or more form clusters.  A cluster that
-    reaches more than one document is a repeat; the document with the smallest
-    id keeps it.  Any passage of more than 50 words that two documents share
-    is found, but for up to ``GAP`` words at its ends.
+    those at ``percent`` hundredths or more form clusters.  In a cluster that
+    reaches more than one document, the document with the smallest id keeps
+    the passage; every other place is compared with it word by word, in both
+    directions and across small edits, up to the passage's real ends.  Any
+    ``SHORTEST`` words in a row that two documents share are found, and with
+    them the whole passage around them.
 
     Returns, per row of ``docs``: ``doc_id``, ``n_repeated`` (words in
     repeats), ``n_removed`` (those that another document keeps), ``removed``
@@ -181,15 +327,23 @@ def find_repeats(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     placed = collided.select("doc_id", "start", "node").distinct().join(clusters, "node", "left")
     placed = scratch.save(placed.select("doc_id", "start", F.coalesce("root", "node").alias("cluster")))
-    across = placed.groupBy("cluster").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
-    repeats = placed.join(across.where("keeper < last"), "cluster")
-    copied = F.col("doc_id") != F.col("keeper")
-    spans = repeats.groupBy(F.col("doc_id").alias("repeat_id")).agg(
-        F.collect_set("start").alias("starts"),
-        F.collect_set(F.when(copied, F.col("start"))).alias("copied"),
-        F.array_sort(F.collect_set(F.when(copied, F.col("keeper")))).alias("kept_by"),
+    across = placed.groupBy("cluster").agg(
+        F.min(F.struct("doc_id", "start")).alias("keeper"), F.max(F.struct("doc_id", "start")).alias("last")
+    )
+    repeats = placed.join(across.where("keeper.doc_id < last.doc_id"), "cluster")
+    # The keeper's further places are held against the last document, all others against the keeper.
+    other = F.when(F.col("doc_id") == F.col("keeper.doc_id"), F.col("last")).otherwise(F.col("keeper"))
+    repeats = repeats.where("doc_id > keeper.doc_id or start > keeper.start").withColumn("found", other)
+    pairs = repeats.groupBy("doc_id", F.col("found.doc_id").alias("other")).agg(
+        F.collect_list(F.struct("start", F.col("found.start").alias("at"))).alias("places")
+    )
+    span = F.struct("first", "end")
+    spans = _passages(docs, scratch.save(pairs)).groupBy("repeat_id").agg(
+        F.collect_set(span).alias("spans"),
+        F.collect_set(F.when(F.col("keeper").isNotNull(), span)).alias("copied"),
+        F.array_sort(F.collect_set("keeper")).alias("kept_by"),
     )
-    spans = spans.select("repeat_id", _merged(F.col("starts")).alias("all"), _merged(F.col("copied")).alias("removed"), "kept_by")
+    spans = spans.select("repeat_id", _merged(F.col("spans")).alias("all"), _merged(F.col("copied")).alias("removed"), "kept_by")
     spans = scratch.save(spans)
     none = F.array().cast("array<array<int>>")
     return docs.select("doc_id").join(spans, F.col("doc_id") == F.col("repeat_id"), "left").select(

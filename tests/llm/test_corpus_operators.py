@@ -155,6 +155,27 @@ def test_shared_passages_are_found(docs, rows):
     assert all(r["n_removed"] == 0 or min(r["kept_by"]) < r["doc_id"] for r in found)
 
 
+def test_shared_passages_are_marked_to_their_ends(spark):
+    """Made-up texts around a shared passage; some copies have a word changed, added or left out."""
+    rng = random.Random(11)
+    texts, want = [], {}
+    for k in range(60):
+        passage = [f"w{rng.randrange(10**6)}" for _ in range(51 + k % 10)]
+        copy, at = list(passage), rng.randrange(5, len(passage) - 5)
+        if k % 4:
+            copy[at : at + (k % 4 != 2)] = [["new"], ["new"], []][k % 4 - 1]
+        for doc_id, words in ((2 * k, passage), (2 * k + 1, copy)):
+            before, after = ([f"{doc_id}x{n}" for n in range(rng.randrange(40))] for _ in range(2))
+            texts.append((doc_id, " ".join([*before, *words, *after])))
+            want[doc_id] = [len(before), len(before) + len(words)]
+    found = repeated_passages.find_repeats(spark.createDataFrame(texts, "doc_id bigint, text string")).collect()
+    for r in found:
+        first, end = want[r["doc_id"]]
+        assert r["n_repeated"] == end - first
+        assert r["removed"] == ([[first, end]] if r["doc_id"] % 2 else [])
+        assert r["kept_by"] == ([r["doc_id"] - 1] if r["doc_id"] % 2 else [])
+
+
 def test_statistics_match_plain_counts(docs, rows):
     def count(text):
         text = text or ""
