@@ -155,6 +155,10 @@ def test_shared_passages_are_found(docs, rows):
     assert all(r["n_removed"] == 0 or min(r["kept_by"]) < r["doc_id"] for r in found)
 
 
+def test_similar_paragraphs_collide():
+    assert repeated_passages.BANDING.recall(0.8) >= 0.95
+
+
 def test_shared_passages_are_marked_to_their_ends(spark):
     """Made-up texts around a shared passage; some copies have a word changed, added or left out."""
     rng = random.Random(11)
