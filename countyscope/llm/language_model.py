@@ -13,136 +13,100 @@ from countyscope.llm import wordhash
 from countyscope.llm.line_crf import held_out
 from countyscope.llm.scratch import small_side
 
-ORDER = 4
-_LETTERS = b"abcdefghijklmnopqrstuvwxyz"
-_OTHERS = (b" \t\n\x0b\f\r", b"0123456789", b".,;:'\"-", b"!?", b"#*$%&|<>")
-#: Letters, five kinds of other ASCII, the rest of it, and eight kinds of non-ASCII bytes.
-SYMBOLS = len(_LETTERS) + len(_OTHERS) + 1 + 8
-CELLS = SYMBOLS**ORDER
-#: Weight of a shorter context's estimate, in occurrences.
-BACKOFF = 5.0
-
-
-def _vocabulary() -> np.ndarray:
-    """The symbol of each byte, for both models."""
-    table = np.full(256, len(_LETTERS) + len(_OTHERS), dtype=np.int64)
-    for k, letter in enumerate(_LETTERS):
-        table[[letter, letter - 32]] = k
-    for k, group in enumerate(_OTHERS):
-        table[list(group)] = len(_LETTERS) + k
-    table[128:] = SYMBOLS - 8 + np.arange(128) % 8
-    return table
-
-
-_SYMBOL = _vocabulary()
-
-
-def _codes(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The n-gram that ends in each byte; a text starts after white space."""
-    symbols = _SYMBOL[data]
-    code = symbols.copy()
-    space = int(_SYMBOL[32])
-    for back in range(1, ORDER):
-        earlier = np.full(len(data), space, dtype=np.int64)
-        earlier[back:] = symbols[:-back] if back < len(data) else []
-        for shift in range(back):
-            edges = bounds[:-1] + shift
-            earlier[edges[edges < bounds[1:]]] = space
-        code += earlier * SYMBOLS**back
-    return code
-
-
-def count_ngrams(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
-    """Occurrences of every n-gram in all documents and in the target ones.
-
-    Tasks add up their own texts first and hand on one row per n-gram seen.
-    """
+#: Stands before the first word of a text.
+_START = np.uint64(0x2545F4914F6CDD1D)
+_WORD = r"[^\x20\x09-\x0D]+"
+
+
+def _ngrams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, hash and occurrences of each text's words and pairs of neighbouring words."""
+    hashes, _, _, word_bounds = wordhash.words(data, bounds, lower_case=False)
+    row = np.repeat(np.arange(len(bounds) - 1), np.diff(word_bounds))
+    before = np.append(_START, hashes[:-1])[: len(hashes)]
+    before[word_bounds[:-1][np.diff(word_bounds) > 0]] = _START
+    values = np.concatenate([hashes, wordhash.mix(before * np.uint64(0xD6E8FEB86659FD93) + hashes)])
+    row = np.concatenate([row, row])
+    bits = wordhash.ROW_BITS
+    order = np.argsort((row.astype(np.uint64) << np.uint64(64 - bits)) | (values >> np.uint64(bits)))
+    values, row = values[order], row[order]
+    new = np.ones(len(values), dtype=bool)
+    new[1:] = (values[1:] != values[:-1]) | (row[1:] != row[:-1])
+    first = np.flatnonzero(new)
+    return row[first], values[first].view(np.int64), np.diff(np.append(first, len(values)))
+
+
+def document_ngrams(texts: DataFrame) -> DataFrame:
+    """Occurrences of every n-gram in each text: ``key``, ``target``, ``ngram`` and ``n``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, CELLS), dtype=np.int64)
         for batch in batches:
             data, bounds = wordhash.text_bytes(batch.column("text"))
-            target = np.asarray(batch.column("target"))
-            for first, last in wordhash.chunks(bounds, 4 * wordhash.CHUNK_BYTES):
+            for first, last in wordhash.chunks(bounds):
                 part = bounds[first : last + 1]
-                codes = _codes(data[part[0] : part[-1]], part - part[0])
-                totals[0] += np.bincount(codes, minlength=CELLS)
-                totals[1] += np.bincount(codes[np.repeat(target[first:last], np.diff(part)) > 0], minlength=CELLS)
-        seen = np.flatnonzero(totals[0])
-        for k in range(0, len(seen), 1 << 16):
-            at = seen[k : k + (1 << 16)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(at.astype(np.int32)), pa.array(totals[0][at]), pa.array(totals[1][at])],
-                ["ngram", "background", "target"],
-            )
-
-    marked = docs.select("doc_id", "text").join(
-        small_side(target_ids.select("doc_id", F.lit(1).alias("target")), 16), "doc_id", "left"
-    )
-    counts = marked.select("text", F.coalesce("target", F.lit(0)).alias("target")).mapInArrow(
-        count, "ngram int, background bigint, target bigint"
-    )
-    return counts.groupBy("ngram").agg(F.sum("background").alias("background"), F.sum("target").alias("target"))
+                row, ngram, n = _ngrams(data[part[0] : part[-1]], part - part[0])
+                at = pa.array(first + row)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("key").take(at), batch.column("target").take(at), pa.array(ngram), pa.array(n)],
+                    ["key", "target", "ngram", "n"],
+                )
 
+    return texts.select("key", "target", "text").mapInArrow(count, "key bigint, target int, ngram bigint, n bigint")
 
-def losses(counts: np.ndarray) -> np.ndarray:
-    """Bits of each n-gram's last symbol after the others.
 
-    Estimates of each length lean on those of the next shorter context.
+def ngram_losses(ngrams: DataFrame) -> DataFrame:
+    """Bits of each n-gram in the target model and in the background model.
+
+    Both models spread one added occurrence over every n-gram of the shared
+    vocabulary.  The background's counts are scaled to the target's size, so
+    that both are smoothed alike.
     """
-    estimate = np.full(SYMBOLS, 1 / SYMBOLS)
-    for order in range(1, ORDER + 1):
-        table = counts.reshape(-1, SYMBOLS**order).sum(0).reshape(-1, SYMBOLS)
-        shorter = np.tile(estimate.reshape(-1, SYMBOLS), (len(table) * SYMBOLS // estimate.size, 1))
-        estimate = (table + BACKOFF * shorter) / (table.sum(1, keepdims=True) + BACKOFF)
-    return -np.log2(estimate.ravel())
+    counts = ngrams.groupBy("ngram").agg(
+        F.sum("n").alias("background"), F.sum(F.col("n") * F.col("target")).alias("in_target")
+    )
+    totals = counts.agg(
+        F.sum("in_target").alias("size"),
+        (F.sum("in_target") / F.sum("background")).alias("scale"),
+        F.count(F.lit(1)).alias("vocabulary"),
+    )
+    whole = F.log2(F.col("size") + F.col("vocabulary"))
+    return counts.crossJoin(F.broadcast(totals)).select(
+        "ngram",
+        (whole - F.log2(F.col("in_target") + 1.0)).alias("target_bits"),
+        (whole - F.log2(F.col("background") * F.col("scale") + 1.0)).alias("background_bits"),
+    )
 
 
 def score_by_difference(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score each whole text by how much better the target model predicts it.
 
     The target corpus is the documents labelled with ``quality`` 1, without
-    those held out for testing; the background is all documents, its counts
-    scaled to the target's size, so that both models are smoothed alike.  Both
-    are 4-gram models over one vocabulary of 40 symbols, which bounds a model
-    at 2.56 million cells however large the corpus is.
-
-    Returns, per row of ``docs``: ``doc_id``, ``n_tokens`` (bytes),
-    ``target_loss`` and ``background_loss`` (mean bits per token) and
+    those held out for testing; the background is all documents.  Both models
+    count words and pairs of neighbouring words, just as they are written,
+    over one vocabulary: every word and pair of the corpus.  The counts stay
+    in tables that grow with the corpus and are joined to the n-grams of each
+    document.
+
+    Returns, per row of ``docs``: ``doc_id``, ``n_tokens`` (words),
+    ``target_loss`` and ``background_loss`` (mean bits per word or pair) and
     ``loss_difference`` (target minus background; below 0 the text is closer
-    to the target).  Null and empty texts have no tokens and null losses.
+    to the target).  Null texts and those without words have no tokens and
+    null losses.
     """
     target = labels.where("quality = 1 and doc_id is not null").where(~held_out()).select("doc_id").distinct()
-    counts = count_ngrams(docs, target).toArrow()
-    table = np.zeros((2, CELLS))
-    at = np.asarray(counts.column("ngram"))
-    table[0, at], table[1, at] = np.asarray(counts.column("background")), np.asarray(counts.column("target"))
-    table[0] *= max(table[1].sum(), 1.0) / max(table[0].sum(), 1.0)
-    model = docs.sparkSession.sparkContext.broadcast(np.stack([losses(t) for t in table]).astype(np.float32))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        background, target = model.value
-        for batch in batches:
-            data, bounds = wordhash.text_bytes(batch.column("text"))
-            sums = np.zeros((2, len(bounds) - 1))
-            for first, last in wordhash.chunks(bounds):
-                part = bounds[first : last + 1]
-                codes = _codes(data[part[0] : part[-1]], part - part[0])
-                for k, bits in enumerate((target, background)):
-                    running = np.append(0, np.cumsum(bits[codes], dtype=np.float64))
-                    sums[k, first:last] = np.diff(running[part - part[0]])
-            size = np.diff(bounds)
-            mean = sums / np.maximum(size, 1)
-            empty = size == 0
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"),
-                    pa.array(size),
-                    *[pa.array(x, mask=empty) for x in (mean[0], mean[1], mean[0] - mean[1])],
-                ],
-                ["doc_id", "n_tokens", "target_loss", "background_loss", "loss_difference"],
-            )
-
-    return docs.select("doc_id", "text").mapInArrow(
-        score, "doc_id bigint, n_tokens bigint, target_loss double, background_loss double, loss_difference double"
+    # Rows with the same id and text have the same mean losses, so they can share a key.
+    keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
+    marked = keyed.join(small_side(target.select("doc_id", F.lit(1).alias("target")), 16), "doc_id", "left")
+    ngrams = document_ngrams(marked.withColumn("target", F.coalesce("target", F.lit(0))))
+    means = ngrams.join(ngram_losses(ngrams), "ngram").groupBy(F.col("key").alias("scored")).agg(
+        (F.sum(F.col("n") * F.col("target_bits")) / F.sum("n")).alias("target_loss"),
+        (F.sum(F.col("n") * F.col("background_bits")) / F.sum("n")).alias("background_loss"),
+    )
+    n_tokens = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("bigint")
+    rows = keyed.select("doc_id", "key", n_tokens.alias("n_tokens"))
+    return rows.join(means, F.col("key") == F.col("scored"), "left").select(
+        "doc_id",
+        "n_tokens",
+        "target_loss",
+        "background_loss",
+        (F.col("target_loss") - F.col("background_loss")).alias("loss_difference"),
     )

@@ -361,8 +361,24 @@ def test_language_models_tell_good_from_bad(spark):
     good = [found[k]["loss_difference"] for k in held if k % 4]
     bad = [found[k]["loss_difference"] for k in held if k % 4 == 0]
     assert max(good) < min(bad)
-    losses = language_model.losses(np.random.default_rng(0).integers(0, 3, language_model.CELLS).astype(float))
-    assert np.allclose((2.0**-losses).reshape(-1, language_model.SYMBOLS).sum(1), 1)
+    counts = [(k, k % 2, k % 50, 1 + k % 3) for k in range(200)]
+    losses = language_model.ngram_losses(spark.createDataFrame(counts, "key bigint, target int, ngram bigint, n bigint")).collect()
+    assert len(losses) == 50
+    assert sum(2.0 ** -r["target_bits"] for r in losses) == pytest.approx(1)
+    assert sum(2.0 ** -r["background_bits"] for r in losses) == pytest.approx(1)
+
+
+def test_language_models_tell_words_apart(spark):
+    """Made-up texts that differ in one accent, in digits, in script or in the order of long words only."""
+    kinds = [("caf\u00e9", "caf\u00e1"), ("1999", "2024"), ("\u043c\u0438\u0440", "\u043c\u0443\u0440"), ("northern lights", "lights northern")]
+    texts = [(100 * k + n, " ".join([pair[n % 2]] * 5)) for k, pair in enumerate(kinds) for n in range(40)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i, _ in texts], "doc_id bigint, quality int")
+    found = language_model.score_by_difference(docs, labels).collect()
+    assert len(found) == len(texts)
+    for k in range(len(kinds)):
+        scores = [[r["loss_difference"] for r in found if r["doc_id"] // 100 == k and r["doc_id"] % 2 == odd] for odd in (0, 1)]
+        assert max(scores[0]) < min(scores[1])
 
 
 def test_empty_tables(spark, empty):
