@@ -18,7 +18,8 @@ FEATURES = {"f_words": 0.5, "f_length": 0.15, "f_symbols": 0.2, "f_lines": 0.5,
 CORE = 0.75
 #: Makes the covariance of the closest 75% of normal vectors of five that of all.
 CONSISTENCY = 1.41
-STEPS = 3
+#: A search goes on while it lowers the logarithm of some determinant by more than this.
+LEAST_FALL = 1e-3
 #: A group's estimate leans on that of all documents as if by so many of them.
 PRIOR_ROWS = 50.0
 #: Squared distance that one normal vector of five in 100 exceeds.
@@ -110,7 +111,10 @@ def _with_features(stats: DataFrame) -> DataFrame:
 
 
 def _estimate(core: DataFrame) -> DataFrame:
-    """Mean and Cholesky factor of the covariance of each group's core rows.
+    """Mean and Cholesky factor of the covariance of the core rows of each group and start.
+
+    ``log_det`` is the logarithm of the covariance's determinant; no variance
+    that a feature adds to those before it counts as less than its floor.
 
     One pass sums values and products per group, combined before the shuffle.
     The sums of all groups are added to each with the weight of
@@ -118,34 +122,35 @@ def _estimate(core: DataFrame) -> DataFrame:
     """
     names = list(FEATURES)
     pairs = [(a, b) for k, a in enumerate(names) for b in names[: k + 1]]
-    sums = core.groupBy("grp").agg(
+    sums = core.groupBy("grp", "start").agg(
         F.count(F.lit(1)).alias("n"),
         *[F.sum(a).alias(f"s_{a}") for a in names],
         *[F.sum(F.col(a) * F.col(b)).alias(f"s_{a}_{b}") for a, b in pairs],
     )
-    every = Window.partitionBy(F.lit(0))
+    every = Window.partitionBy("start")
     prior = F.lit(PRIOR_ROWS) / F.sum("n").over(every)
     moment = {
         c: ((F.col(c) + prior * F.sum(c).over(every)) / (F.col("n") + PRIOR_ROWS)).alias(c)
         for c in sums.columns
         if c.startswith("s_")
     }
-    out = sums.select("grp", *moment.values())
+    out = sums.select("grp", "start", *moment.values())
     for k, a in enumerate(names):
         for m, b in enumerate(names[: k + 1]):
             value = CONSISTENCY * (F.col(f"s_{a}_{b}") - F.col(f"s_{a}") * F.col(f"s_{b}"))
             for c in names[:m]:
                 value = value - F.col(f"l_{a}_{c}") * F.col(f"l_{b}_{c}")
             floor = FEATURES[a] ** 2
-            value = F.sqrt(F.greatest(value + floor, F.lit(floor))) if a == b else value / F.col(f"l_{b}_{b}")
+            value = F.sqrt(F.greatest(value, F.lit(floor))) if a == b else value / F.col(f"l_{b}_{b}")
             out = out.withColumn(f"l_{a}_{b}", value)
-    return out.drop(*[f"s_{a}_{b}" for a, b in pairs])
+    log_det = sum((2 * F.log(f"l_{a}_{a}") for a in names), F.lit(0.0))
+    return out.drop(*[f"s_{a}_{b}" for a, b in pairs]).withColumn("log_det", log_det)
 
 
-def _with_distance(rows: DataFrame, estimate: DataFrame) -> DataFrame:
+def _with_distance(rows: DataFrame, estimate: DataFrame, on: list[str]) -> DataFrame:
     """Squared Mahalanobis distance of each row from its group's estimate."""
     names = list(FEATURES)
-    placed = rows.join(estimate, "grp", "left")
+    placed = rows.join(estimate, on, "left")
     for k, a in enumerate(names):
         value = F.col(a) - F.col(f"s_{a}")
         for b in names[:k]:
@@ -155,15 +160,54 @@ def _with_distance(rows: DataFrame, estimate: DataFrame) -> DataFrame:
     return placed.withColumn("distance", distance).select(*rows.columns, "distance")
 
 
+def _core(measured: DataFrame, scratch: Scratch) -> DataFrame:
+    """The closest rows of each group and start."""
+    reach = measured.groupBy("grp", "start").agg(F.percentile_approx("distance", CORE).alias("reach"))
+    return measured.join(scratch.save(reach), ["grp", "start"]).where("distance <= reach")
+
+
+def robust_estimate(rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """Minimum-covariance-determinant estimate of each group's features.
+
+    Three searches start from the rows around the group's medians, on fixed
+    scales and on the group's own, and from all rows.  Each repeatedly takes
+    the mean and covariance of its closest 75% until no determinant falls any
+    more; the smallest one of a group wins.
+    """
+    quartiles = rows.groupBy("grp").agg(*[F.percentile_approx(a, [0.25, 0.5, 0.75]).alias(f"m_{a}") for a in FEATURES])
+    fixed, own = F.lit(0.0), F.lit(0.0)
+    for a, floor in FEATURES.items():
+        off, spread = F.col(a) - F.get(f"m_{a}", F.lit(1)), F.get(f"m_{a}", F.lit(2)) - F.get(f"m_{a}", F.lit(0))
+        fixed += F.pow(off / floor, F.lit(2))
+        own += F.pow(off / F.greatest(spread / 1.35, F.lit(floor)), F.lit(2))
+    placed = rows.join(scratch.save(quartiles), "grp")
+    measured = placed.select("grp", *FEATURES, F.posexplode(F.array(fixed, own, F.lit(0.0))).alias("start", "distance"))
+    started = rows.withColumn("start", F.explode(F.array(*map(F.lit, range(3)))))
+    best, falls = None, True
+    while falls:
+        found = _estimate(_core(measured, scratch))
+        if best is None:
+            estimate = best = scratch.save(found.withColumn("least", F.col("log_det")))
+        else:
+            before = estimate.select("grp", "start", F.col("least").alias("before"))
+            found = found.join(before, ["grp", "start"]).withColumn("least", F.least("log_det", "before"))
+            estimate = scratch.save(found.withColumn("falls", F.col("log_det") < F.col("before") - LEAST_FALL).drop("before"))
+            falls = not estimate.where("falls").isEmpty()
+            estimate = estimate.drop("falls")
+            best = best.unionByName(estimate)
+        measured = _with_distance(started, estimate, ["grp", "start"])
+    values = [c for c in best.columns if c not in ("grp", "start", "least")]
+    smallest = best.groupBy("grp").agg(F.min(F.struct("log_det", *[c for c in values if c != "log_det"])).alias("e"))
+    return scratch.save(smallest.select("grp", "e.*"))
+
+
 def quality_rules(docs: DataFrame) -> DataFrame:
     """Reject documents whose statistics are extreme for their language and source.
 
     Base rules first: fewer than 10 words, or more than 20% of the words in
     repeated windows, fail.  Over the rest, every group of language and source
     (null being a value of its own) has a minimum-covariance-determinant
-    estimate: start from the middle of the group, then repeatedly take the
-    mean and covariance of its closest 75%.  Documents beyond ``CUTOFF`` are
-    rejected.  Returns the statistics, ``base_failed``, ``distance`` (squared;
+    estimate.  Documents beyond ``CUTOFF`` are rejected.  Returns the statistics, ``base_failed``, ``distance`` (squared;
     null where the base rules failed) and ``kept``, per row of ``docs``.
     """
     scratch = Scratch(docs.sparkSession, "quality-rules")
@@ -173,16 +217,7 @@ def quality_rules(docs: DataFrame) -> DataFrame:
     stats = scratch.save(_with_features(stats).withColumn("grp", group).drop("lang", "source"))
     rows = stats.where("not base_failed").select("grp", *FEATURES)
 
-    middle = rows.groupBy("grp").agg(*[F.percentile_approx(a, 0.5).alias(f"m_{a}") for a in FEATURES])
-    off = [F.pow((F.col(a) - F.col(f"m_{a}")) / FEATURES[a], F.lit(2)) for a in FEATURES]
-    measured = rows.join(scratch.save(middle), "grp").withColumn("distance", sum(off[1:], off[0]))
-    estimate = None
-    for _ in range(STEPS):
-        reach = scratch.save(measured.groupBy("grp").agg(F.percentile_approx("distance", CORE).alias("reach")))
-        core = measured.join(reach, "grp").where("distance <= reach")
-        estimate = scratch.save(_estimate(core))
-        measured = _with_distance(rows, estimate)
-    judged = _with_distance(stats, estimate)
+    judged = _with_distance(stats, robust_estimate(rows, scratch), ["grp"])
     inlier = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= CUTOFF)
     return judged.select(
         "doc_id",

@@ -207,6 +207,21 @@ def test_outliers_are_rejected(spark):
     assert not any(kept[1000 + k] for k in range(10)) and sum(kept.values()) >= 195
 
 
+def test_robust_estimate_has_the_smallest_determinant(spark):
+    """Made-up features: a wide group with a tight cluster of outliers to one side."""
+    rng = np.random.default_rng(3)
+    values = np.concatenate([rng.normal(0, 3, (400, 5)), rng.normal(12, 1, (90, 5))])
+    names = list(outliers.FEATURES)
+    rows = spark.createDataFrame([("g", *map(float, v)) for v in values], ["grp", *names])
+    (found,) = outliers.robust_estimate(rows, Scratch(spark, "test")).collect()
+    factor = np.array([[found[f"l_{a}_{b}"] if m <= k else 0 for m, b in enumerate(names)] for k, a in enumerate(names)])
+    off = np.linalg.solve(factor, (values - [found[f"s_{a}"] for a in names]).T)
+    core = values[np.argsort((off**2).sum(0))[: round(outliers.CORE * len(values))]]
+    again = np.linalg.slogdet(outliers.CONSISTENCY * np.cov(core.T, bias=True))[1]
+    assert found["log_det"] == pytest.approx(2 * np.log(np.diag(factor)).sum())
+    assert found["log_det"] == pytest.approx(again, abs=0.02)
+
+
 def test_elias_fano_round_trip():
     rng = np.random.default_rng(0)
     for count, limit in ((1, 0), (1, 9), (7, 7), (3000, 10**6), (5000, 90), (300, 2**31)):
