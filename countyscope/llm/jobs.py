@@ -13,7 +13,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countyscope.llm import chat, decontaminate, language_model, line_crf, mixing, outliers, sharding, token_files
+from countyscope.llm import (
+    chat,
+    decontaminate,
+    filter_audit,
+    language_model,
+    line_crf,
+    mixing,
+    outliers,
+    packing,
+    ranked_search,
+    sharding,
+    token_files,
+)
 from countyscope.llm import near_duplicates as near
 from countyscope.llm import repeated_passages as passages
 from countyscope.llm.scratch import Scratch
@@ -100,3 +112,29 @@ def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much closer each document is to the good ones than to all."""
     documents, labels = (read_raw(spark, source_dir, t) for t in ("documents", "labels"))
     return language_model.score_by_difference(documents, labels)
+
+
+def filter_removals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order."""
+    documents, labels = (read_raw(spark, source_dir, t) for t in ("documents", "labels"))
+    return filter_audit.audit_filters(documents, labels)
+
+
+def best_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 highest-scoring documents for each benchmark item."""
+    documents, benchmark = (read_raw(spark, source_dir, t) for t in ("documents", "benchmark"))
+    return ranked_search.rank_documents(documents, benchmark, best=20)
+
+
+def pack_documents(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents, each ended by id 0, into sequences of 2048 tokens.
+
+    ``tokenizer_dir`` holds ``byte_bpe_50k.json``; by default, the environment
+    variable TOKENIZER_DIR names it.
+    """
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.tokenize_pieces(read_raw(spark, source_dir, "documents"), tokenizer, end_id=0, capacity=2048)
+    packed = packing.pack(Scratch(spark, "packing").save(pieces), capacity=2048)
+    return packed.select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )

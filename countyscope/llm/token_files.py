@@ -37,7 +37,7 @@ _SCHEMA = (
 )
 
 
-def _byte_characters() -> dict[int, int]:
+def byte_characters() -> dict[int, int]:
     """The character by which byte-level vocabularies write each byte.
 
     Printable Latin-1 characters stand for themselves; the others are numbered
@@ -71,7 +71,7 @@ class WordTokens(dict):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._merge = self._tokenizer.model.tokenize
         self.id_bytes = 2 if self._tokenizer.get_vocab_size(with_added_tokens=True) <= 1 << 16 else 4
-        self._characters = _byte_characters()
+        self._characters = byte_characters()
         self._stems: dict[bytes, bytes] = {}
 
     @staticmethod
