@@ -48,6 +48,17 @@ def test_sequences_hold_every_piece_once(spark):
     assert len(joined) <= 1.02 * sum(r["length"] for r in found) / 64 + 1
 
 
+def least_sequences(lengths: np.ndarray, capacity: int) -> float:
+    """A bound for any packing: pieces over half stand apart, and shorter ones need the room that is left."""
+    bounds = []
+    for short in range(1, capacity // 2 + 1):
+        apart = lengths[lengths > capacity // 2]
+        open_ = apart[apart <= capacity - short]
+        others = lengths[(lengths >= short) & (lengths <= capacity // 2)].sum()
+        bounds.append(len(apart) + max(0, others - (capacity - open_).sum()) / capacity)
+    return max(bounds)
+
+
 @pytest.mark.parametrize("low, high, excess", [(1, 2048, 1.002), (500, 1500, 1.01), (600, 760, 1.01), (1100, 1200, 1)])
 def test_plans_use_few_sequences(low, high, excess):
     lengths = np.random.default_rng(3).integers(low, high + 1, 50_000)
@@ -59,8 +70,7 @@ def test_plans_use_few_sequences(low, high, excess):
         for length, copies in bins.runs:
             used[length] += copies * bins.count
     assert (used == counts).all()
-    least = max(lengths.sum() / 2048, (lengths > 1024).sum())
-    assert sum(bins.count for bins in plan) <= excess * least + 1
+    assert sum(bins.count for bins in plan) <= excess * least_sequences(lengths, 2048) + 1
 
 
 def test_an_empty_table_has_no_sequences(spark):
