@@ -14,6 +14,8 @@ how rows are split across partitions and avoids the double rounding of
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,9 +26,6 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # vertical tab, form feed and carriage return.
 WHITESPACE = " \t\n\u000b\f\r"
 
-# Decimal places kept when summing measured values exactly for a rounded mean.
-VALUE_SCALE = 10
-
 # Digits of rounded values until the width checks have passed.
 WIDE_DIGITS = 24
 
@@ -81,19 +80,60 @@ def to_fixed(c: Column | str, scale: int) -> Column:
     return _fixed_or_largest(F.round(_col(c), scale), WIDE_DIGITS, scale)
 
 
+def _summed(whole: Column, part: Column) -> Column:
+    """Sums of whole numbers and of the parts from 0 to 1 above them."""
+    return F.struct(F.sum(whole.cast("decimal(28,0)")).alias("whole"), F.sum(part.cast("decimal(28,20)")).alias("part"))
+
+
 def exact_sum(c: Column | str) -> Column:
-    """Exact sum of a column of measured values, as a decimal.
+    """Exact sum of a column of measured values, as whole numbers and parts.
 
-    Values count to ``VALUE_SCALE`` places, which is beyond what the extracts
-    write; sizes of 10**17 and more count as 10**17, which no width allows.
+    Values count as they are written, to 20 places; those of 10**17 and more
+    are whole numbers anyway.
     """
-    return F.sum(_fixed_or_largest(_col(c), 17 + VALUE_SCALE, VALUE_SCALE))
+    v = _col(c)
+    written, usual = v.cast("decimal(38,20)"), F.abs(v) < F.lit(1e17)
+    whole = F.when(usual, F.floor(written).cast("decimal(28,0)")).otherwise(_fixed_or_largest(v, 28, 0))
+    return _summed(whole, F.when(usual, F.pmod(written, F.lit(1))).when(v.isNotNull(), F.lit(0)))
+
+
+def add_sums(c: Column | str) -> Column:
+    """Aggregate: the sum of several results of ``exact_sum``."""
+    sums = _col(c)
+    carried = F.floor(sums["part"])
+    return _summed(sums["whole"] + carried, F.pmod(sums["part"], F.lit(1)))
+
+
+def _with(values: dict[str, Column], result: Callable[[Column], Column]) -> Column:
+    """``result`` of a struct of the values, each of which is computed once."""
+    row = F.struct(*[value.alias(name) for name, value in values.items()])
+    return F.get(F.transform(F.array(row), result), F.lit(0))
 
 
 def rounded_quotient(total: Column, count: Column, scale: int) -> Column:
-    """An exact sum divided by a count and rounded once, half away from zero."""
-    n = count.cast("decimal(19,0)")
-    return to_fixed(F.try_divide(total, F.when(n > 0, n)), scale)
+    """An exact sum divided by a count and rounded once, half away from zero.
+
+    Long division in whole numbers: no digit is lost before the rounding.
+    """
+    unit = 10**scale
+
+    def divide(of: Column) -> Column:
+        whole, part = of["whole"] + F.floor(of["part"]), F.pmod(of["part"], F.lit(1)) * unit
+        first = F.pmod(whole, of["n"]).cast("bigint")
+        places = first * unit + F.floor(part).cast("bigint")
+        parts = {"n": of["n"], "whole": whole, "first": first, "places": places, "below": F.pmod(part, F.lit(1))}
+        return _with(parts, round_places)
+
+    def round_places(of: Column) -> Column:
+        n, below, left = of["n"], of["below"], F.pmod(of["places"], of["n"])
+        half = ((2 * left == n) & (below == 0)) | ((2 * left == n - 1) & (below == 0.5))
+        up = F.when(half, of["whole"] >= 0).otherwise((2 * left >= n) | ((2 * left == n - 1) & (below > 0.5)))
+        places = ((of["places"] - left) / n).cast("decimal(19,0)") + up.cast("int")
+        quotient = {"whole": (of["whole"] - of["first"]) / n, "places": places / F.lit(unit)}
+        return _with(quotient, lambda q: _fixed_or_largest(q["whole"], WIDE_DIGITS, scale) + q["places"])
+
+    sums = {"whole": total["whole"], "part": total["part"], "n": F.when(count > 0, count)}
+    return _with({"mean": _with(sums, divide)}, lambda of: _fixed_or_largest(of["mean"], WIDE_DIGITS, scale))
 
 
 def exact_mean(c: Column | str, scale: int) -> Column:
@@ -103,3 +143,11 @@ def exact_mean(c: Column | str, scale: int) -> Column:
     from zero, however the rows are partitioned.
     """
     return rounded_quotient(exact_sum(c), F.count(_col(c)), scale)
+
+
+def narrowed(c: Column | str, kind: str) -> Column:
+    """The value in a narrower type; one that doesn't fit fails the job."""
+    value = _col(c)
+    fits = value.isNull() | value.try_cast(kind).isNotNull()
+    problem = F.concat(value.cast("string"), F.lit(f" does not fit {kind}"))
+    return F.when(fits, value.try_cast(kind)).otherwise(F.raise_error(problem).cast(kind))

@@ -25,7 +25,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countyscope.plans import audits, reports, staging, warehouse
+from countyscope.functions.numbers import narrowed
+from countyscope.plans import audits, estimates, reports, staging, warehouse
+from countyscope.plans.conforming import publish_conforming
 from countyscope.plans.refresh import read_warehouse, refresh
 from countyscope.plans.warehouse import Warehouse
 from countyscope.sources import store
@@ -129,6 +131,27 @@ def staging_root(spark: SparkSession, source_dir: str) -> str:
     return f"{store.source_root(spark, source_dir)}/staging"
 
 
+def warehouse_root(spark: SparkSession, source_dir: str) -> str:
+    """Where the warehouse built from ``source_dir`` is published."""
+    return f"{store.source_root(spark, source_dir)}/warehouse"
+
+
+#: Types of the rounded columns that the jobs return.
+ROUNDED = {
+    "overlap_ratio": "decimal(5,4)",
+    "poor_mental_health_pct": "decimal(7,2)",
+    "poor_sleep_pct": "decimal(7,2)",
+    "housing_price_index": "decimal(10,2)",
+    "mortgage_rate_30yr": "decimal(5,2)",
+    "average_rent": "decimal(10,2)",
+}
+
+
+def _rounded(df: DataFrame) -> DataFrame:
+    """The table in its declared types; a value that doesn't fit fails the job."""
+    return df.withColumns({c: narrowed(c, kind) for c, kind in ROUNDED.items() if c in df.columns})
+
+
 def _write_staging(spark: SparkSession, source_dir: str, df: DataFrame, table: str) -> DataFrame:
     """Publish a new version of a staging table and read back that version."""
     path = store.write_table(df, f"{staging_root(spark, source_dir)}/{table}")
@@ -230,17 +253,17 @@ def build_dim_coc(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weighted region-county bridge of known regions and counties."""
-    return Pipeline(spark, source_dir).direct_warehouse.bridge_coc_county
+    return _rounded(Pipeline(spark, source_dir).direct_warehouse.bridge_coc_county)
 
 
 def build_fact_mental_health(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mental-health and sleep means per county, year and value type."""
-    return warehouse.build_fact_mental_health(Pipeline(spark, source_dir).health)
+    return _rounded(warehouse.build_fact_mental_health(Pipeline(spark, source_dir).health))
 
 
 def build_fact_housing(spark: SparkSession, source_dir: str) -> DataFrame:
     """County price index with national values for the study years."""
-    return Pipeline(spark, source_dir).direct_warehouse.fact_housing
+    return _rounded(Pipeline(spark, source_dir).direct_warehouse.fact_housing)
 
 
 def build_fact_homelessness(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -250,7 +273,7 @@ def build_fact_homelessness(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def surrogate_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mental-health facts with sequential ids by year, county and type."""
-    return warehouse.surrogate_key(Pipeline(spark, source_dir).direct_warehouse.fact_mental_health)
+    return _rounded(warehouse.surrogate_key(Pipeline(spark, source_dir).direct_warehouse.fact_mental_health))
 
 
 def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -275,7 +298,6 @@ def check_width(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage, build, validate and publish the warehouse; report per table."""
-    root = f"{store.source_root(spark, source_dir)}/warehouse"
     staged = {name: spark.read.parquet(path) for name, path in stage_all(spark, source_dir).items()}
     return refresh(
         spark,
@@ -283,10 +305,17 @@ def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
         staged["fred_housing_raw"],
         staged["hud_pit_raw"],
         staged["bridge_coc_county_raw"],
-        root,
+        warehouse_root(spark, source_dir),
     )
 
 
+def publish_conforming_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the rows that meet every constraint; account for all others."""
+    staged = stage_all(spark, source_dir)
+    frames = [spark.read.parquet(staged[name]) for name in STAGING_TABLES]
+    return publish_conforming(spark, *frames, warehouse_root(spark, source_dir))
+
+
 # Reports -------------------------------------------------------------------
 
 
@@ -338,6 +367,21 @@ def stored_state_summary(
     return reports.state_summary(read_warehouse(spark, root), state, year)
 
 
+def warehouse_state_report(
+    spark: SparkSession, source_dir: str, state: str | None = None, year: str | None = None
+) -> DataFrame:
+    """The state summary from the warehouse last published for ``source_dir``.
+
+    The extracts are read only if no warehouse has been published for them
+    yet; new ones change nothing until the next publication.
+    """
+    reports.parse_filters(state, year)
+    root = warehouse_root(spark, source_dir)
+    if store.find_latest_version(spark, root) is None:
+        publish_conforming_warehouse(spark, source_dir)
+    return stored_state_summary(spark, root, state, year)
+
+
 def state_summary_filtered(spark: SparkSession, source_dir: str) -> DataFrame:
     """The state summary for state ``tq`` and year ``2023``."""
     return state_summary_for(spark, source_dir, "tq", "2023")
@@ -360,7 +404,7 @@ def state_summary_json(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def county_detail(spark: SparkSession, source_dir: str) -> DataFrame:
     """First 15 joined county rows ordered by state and county name."""
-    return reports.county_detail(Pipeline(spark, source_dir).warehouse)
+    return _rounded(reports.county_detail(Pipeline(spark, source_dir).warehouse))
 
 
 def allocation_leakage(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -520,3 +564,26 @@ def state_allocation_reconciliation(spark: SparkSession, source_dir: str) -> Dat
     return reports.state_allocation_reconciliation(
         p.warehouse.dim_county, p.warehouse.fact_homelessness, p.homeless
     )
+
+
+def county_people_affected(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Adults in poor mental health or short of sleep, and the rate of homeless people."""
+    p = Pipeline(spark, source_dir)
+    return reports.county_people_affected(
+        p.warehouse.fact_mental_health, p.homeless, reports.latest_population(p.raw.places)
+    )
+
+
+# Estimates -----------------------------------------------------------------
+
+
+def housing_health_panel_regression(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether mental health and sleep worsen in a county as its house prices rise."""
+    p = Pipeline(spark, source_dir)
+    return estimates.housing_health_regression(p.health, p.county_index)
+
+
+def fill_missing_health_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimates for percentages that are suppressed or not released, and for known ones."""
+    p = Pipeline(spark, source_dir)
+    return estimates.fill_measures(p.health, p.warehouse.dim_county, p.warehouse.dim_year)

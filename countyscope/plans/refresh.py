@@ -18,8 +18,11 @@ published warehouse until everything is known to be good:
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from countyscope.operators.keys import with_sequential_id
 from countyscope.plans.staging import COUNT_YEAR
@@ -41,18 +44,35 @@ from countyscope.plans.warehouse import (
 )
 from countyscope.sources import store
 
-FACT_COLUMNS = {
+#: Columns of the stored tables; a fact without rows has no file that would tell them.
+STORED_COLUMNS = {
+    "dim_county": "county_fips string, county_name string, state_abbr string",
+    "dim_year": "year int",
+    "dim_coc": "coc_code string, coc_name string",
+    "bridge_coc_county": "coc_code string, county_fips string, overlap_ratio decimal(5,4)",
     "fact_mental_health": (
-        "id", "county_fips", "year", "poor_mental_health_pct", "poor_sleep_pct", "data_value_type",
+        "id bigint, county_fips string, year int, poor_mental_health_pct decimal(5,2), "
+        "poor_sleep_pct decimal(5,2), data_value_type string"
     ),
     "fact_housing": (
-        "id", "county_fips", "year", "rate_geography_level",
-        "housing_price_index", "mortgage_rate_30yr", "average_rent",
+        "id bigint, county_fips string, year int, rate_geography_level string, "
+        "housing_price_index decimal(10,2), mortgage_rate_30yr decimal(5,2), average_rent decimal(10,2)"
+    ),
+    "fact_homelessness": (
+        "id bigint, coc_code string, year int, total_homeless_count int, sheltered_count int"
     ),
-    "fact_homelessness": ("id", "coc_code", "year", "total_homeless_count", "sheltered_count"),
 }
 
 
+def _stored_names(table: str) -> list[str]:
+    return T.StructType.fromDDL(STORED_COLUMNS[table]).names
+
+
+def read_stored(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """A stored warehouse table, with its columns in their declared order."""
+    return spark.read.schema(STORED_COLUMNS[table]).parquet(f"{folder}/{table}").select(*_stored_names(table))
+
+
 def _row_counts(wh: Warehouse) -> DataFrame:
     frames = [
         df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
@@ -64,11 +84,18 @@ def _row_counts(wh: Warehouse) -> DataFrame:
     return out
 
 
-def write_warehouse(wh: Warehouse, root: str) -> str:
+def write_warehouse(
+    wh: Warehouse,
+    root: str,
+    beside: Mapping[str, DataFrame] | None = None,
+    before_publishing: Callable[[dict[str, DataFrame]], None] | None = None,
+) -> str:
     """Write the seven tables as a new version under ``root`` and publish it.
 
     Rounded columns are narrowed to their declared types; a value that doesn't
-    fit fails the write, and nothing is published.
+    fit fails the write, and nothing is published.  Tables ``beside`` them
+    become part of the version.  ``before_publishing`` gets all tables as
+    written, by name; if it fails, nothing is published either.
     """
     spark = wh.dim_county.sparkSession
     version = store.new_version()
@@ -78,29 +105,26 @@ def write_warehouse(wh: Warehouse, root: str) -> str:
         df = df.withColumns({c: F.col(c).cast(kind) for c, kind in STORED_TYPES.get(name, {}).items()})
         if name in FACT_ID_ORDER:
             numbered = with_sequential_id(df, FACT_ID_ORDER[name])
-            numbered.select(*FACT_COLUMNS[name]).write.mode("errorifexists").partitionBy(
+            numbered.select(*_stored_names(name)).write.mode("errorifexists").partitionBy(
                 "year"
             ).parquet(path)
         else:
             df.write.mode("errorifexists").parquet(path)
 
-    store.run_together(
-        {name: (lambda n=name, df=df: write(n, df)) for name, df in wh.tables().items()}
-    )
-    store.publish(spark, root, version, TABLES)
+    tables = {**wh.tables(), **(beside or {})}
+    store.run_together({name: (lambda n=name, df=df: write(n, df)) for name, df in tables.items()})
+    if before_publishing:
+        written = {name: read_stored(spark, f"{root}/{version}", name) for name in wh.tables()}
+        written |= {name: spark.read.schema(df.schema).parquet(f"{root}/{version}/{name}") for name, df in (beside or {}).items()}
+        before_publishing(written)
+    store.publish(spark, root, version, list(tables))
     return version
 
 
 def read_warehouse(spark: SparkSession, root: str) -> Warehouse:
     """Open the newest published warehouse under ``root``."""
-    version = store.latest_version(spark, root)
-    tables = {}
-    for name in TABLES:
-        df = spark.read.parquet(f"{root}/{version}/{name}")
-        if name in FACT_COLUMNS:
-            df = df.withColumn("year", F.col("year").cast("int")).select(*FACT_COLUMNS[name])
-        tables[name] = df
-    return Warehouse(**tables)
+    folder = f"{root}/{store.latest_version(spark, root)}"
+    return Warehouse(**{name: read_stored(spark, folder, name) for name in TABLES})
 
 
 def build_materialized(

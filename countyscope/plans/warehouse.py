@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from countyscope.functions.numbers import exact_mean, exact_sum, rounded_quotient, to_fixed
+from countyscope.functions.numbers import add_sums, exact_mean, exact_sum, rounded_quotient, to_fixed
 from countyscope.functions.text import same_text
 from countyscope.operators.allocation import keep_known
 from countyscope.operators.keys import with_sequential_id
@@ -83,7 +83,12 @@ def health_grain(health: DataFrame) -> DataFrame:
         sums.append(F.count(value).alias(f"{name}_n"))
     return county_rows(health).groupBy(
         "county_fips", "county_name", "state_abbr", "year", "data_value_type"
-    ).agg(*sums)
+    ).agg(F.count(F.lit(1)).alias("rows"), *sums)
+
+
+def county_names_by_rows(grain: DataFrame) -> DataFrame:
+    """The county dimension with the number of staged rows that give each triple."""
+    return grain.groupBy("county_fips", "county_name", "state_abbr").agg(F.sum("rows").alias("given"))
 
 
 def dim_county_from_grain(grain: DataFrame) -> DataFrame:
@@ -107,7 +112,7 @@ def fact_mental_health_from_grain(grain: DataFrame) -> DataFrame:
     """
     means = []
     for name in HEALTH_MEASURES.values():
-        means.append(rounded_quotient(F.sum(f"{name}_sum"), F.sum(f"{name}_n"), 2).alias(name))
+        means.append(rounded_quotient(add_sums(f"{name}_sum"), F.sum(f"{name}_n"), 2).alias(name))
     return (
         grain.where(F.col("county_fips").isNotNull())
         .groupBy("county_fips", "year", "data_value_type")

@@ -14,15 +14,15 @@ BUILD_DIM_COC_SQL = f"""{_CTES}
 SELECT coc_code, coc_name FROM dim_coc"""
 
 BUILD_BRIDGE_SQL = f"""{_CTES}
-SELECT coc_code, county_fips, overlap_ratio FROM bridge"""
+SELECT coc_code, county_fips, overlap_ratio::DECIMAL(5,4) AS overlap_ratio FROM bridge"""
 
 BUILD_FACT_MENTAL_HEALTH_SQL = f"""{_CTES}
-SELECT county_fips, year, poor_mental_health_pct, poor_sleep_pct, data_value_type
+SELECT county_fips, year, poor_mental_health_pct::DECIMAL(7,2) AS poor_mental_health_pct, poor_sleep_pct::DECIMAL(7,2) AS poor_sleep_pct, data_value_type
 FROM fact_mental_health"""
 
 BUILD_FACT_HOUSING_SQL = f"""{_CTES}
-SELECT county_fips, year, rate_geography_level, housing_price_index, mortgage_rate_30yr,
-       average_rent
+SELECT county_fips, year, rate_geography_level, housing_price_index::DECIMAL(10,2) AS housing_price_index, mortgage_rate_30yr::DECIMAL(5,2) AS mortgage_rate_30yr,
+       average_rent::DECIMAL(10,2) AS average_rent
 FROM fact_housing"""
 
 BUILD_FACT_HOMELESSNESS_SQL = f"""{_CTES}
@@ -30,7 +30,7 @@ SELECT coc_code, year, total_homeless_count, sheltered_count FROM fact_homelessn
 
 SURROGATE_KEY_SQL = f"""{_CTES}
 SELECT row_number() OVER (ORDER BY year, county_fips, data_value_type)::BIGINT AS id,
-       county_fips, year, data_value_type, poor_mental_health_pct, poor_sleep_pct
+       county_fips, year, data_value_type, poor_mental_health_pct::DECIMAL(7,2) AS poor_mental_health_pct, poor_sleep_pct::DECIMAL(7,2) AS poor_sleep_pct
 FROM fact_mental_health"""
 
 _UNIQUE = """

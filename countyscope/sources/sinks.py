@@ -13,13 +13,15 @@ def write_report_json(
     """Write a report as JSON: records plus an envelope with filters and count.
 
     ``path/records`` holds one JSON object per report row with every field
-    present (nulls written as JSON null).  ``path/envelope`` holds one object
+    present (nulls written as JSON null, numbers in full with two decimals,
+    never with an exponent).  ``path/envelope`` holds one object
     ``{"filters": {...}, "result_count": n}`` where ``n`` is the number of
     records written, counted from the written files.  Returns ``n``.
     """
     spark = report.sparkSession
     records = f"{path}/records"
-    report.write.mode("errorifexists").option("ignoreNullFields", False).json(records)
+    numbers = {f.name: F.col(f.name).cast("decimal(38,2)") for f in report.schema if f.dataType == T.DoubleType()}
+    report.withColumns(numbers).write.mode("errorifexists").option("ignoreNullFields", False).json(records)
     written = spark.read.schema(report.schema).json(records).count()
     filter_fields = [T.StructField(k, T.StringType()) for k in filters]
     envelope_schema = T.StructType(

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from countyscope.functions import normalize_fips, parse_count, parse_number
-from countyscope.functions.numbers import exact_mean
+from countyscope.functions.numbers import exact_mean, narrowed
 from countyscope.operators import normalize_weights
 from countyscope.plans import audits, reports, staging, warehouse
 from countyscope.sources.sinks import write_report_json
@@ -214,3 +214,23 @@ def test_series_audit_counts_repeats_missing_and_early_dates(spark):
     row = audits.series_observation_audit(Raw(spark, series_docs=docs).series).first()
     assert (row["observations"], row["missing_values"], row["repeated_dates"], row["before_start"]) == (4, 1, 2, 1)
     assert (row["first_date"], row["last_date"]) == ("2014-12-25", "2022-01-06")
+
+
+def test_means_keep_every_written_digit(spark):
+    df = spark.createDataFrame([(1, 12.34499999999999), (2, 5e18), (3, -1.005), (3, 1.0)], "k int, v double")
+    found = dict(df.groupBy("k").agg(exact_mean("v", 2)).collect())
+    assert found == {1: Decimal("12.34"), 2: Decimal("5000000000000000000.00"), 3: Decimal("0.00")}
+
+
+def test_report_numbers_are_written_in_full(spark, scratch):
+    report = spark.createDataFrame([("AA", 12345678.91, None), ("BB", 0.5, 1e9)], "state string, a double, b double")
+    write_report_json(report, f"{scratch}/report", {"state": None})
+    lines = sorted(r["value"] for r in spark.read.text(f"{scratch}/report/records").collect())
+    assert lines == ['{"state":"AA","a":12345678.91,"b":null}', '{"state":"BB","a":0.50,"b":1000000000.00}']
+
+
+def test_values_beyond_a_declared_type_fail(spark):
+    df = spark.createDataFrame([("123.45",), (None,)], "v string").select(F.col("v").cast("decimal(24,2)").alias("v"))
+    assert [r["v"] for r in df.select(narrowed("v", "decimal(5,2)").alias("v")).collect()] == [Decimal("123.45"), None]
+    with pytest.raises(Exception, match="does not fit"):
+        df.select(narrowed("v", "decimal(4,2)").alias("v")).collect()
