@@ -5,7 +5,11 @@ All scans return text columns; the staging jobs parse them.
 
 from __future__ import annotations
 
+import csv
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +18,25 @@ from pyspark.sql import types as T
 from countyscope.functions.text import repair_cp1252
 
 
-def _nullify_empty(c: str) -> F.Column:
-    return F.when(F.col(c) != F.lit(""), F.col(c))
+def _first_record(spark: SparkSession, file: str, encoding: str) -> tuple[str, ...]:
+    """Fields of the first CSV record of a file; none if the file has no text."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(file)
+    stream = path.getFileSystem(conf).open(path)
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(path)
+    stream = stream if codec is None else codec.createInputStream(stream)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, encoding))
+    lines: list[str] = []
+    try:
+        while (line := reader.readLine()) is not None:
+            lines.append(f"{line}\n")
+            # A quoted field may go on in the next line.
+            if line.strip() and sum(part.count('"') for part in lines) % 2 == 0:
+                break
+    finally:
+        reader.close()
+    record = next((r for r in csv.reader(lines) if r), [])
+    return tuple(name.removeprefix("\ufeff") for name in record)
 
 
 def read_csv_by_header(
@@ -27,59 +48,42 @@ def read_csv_by_header(
     """Read header CSV files, binding every file's columns by its own header.
 
     Spark binds CSV columns by position to the first file's header, so files
-    whose columns come in different orders would be mixed up.  Here each file
-    is read whole (``multiLine``, which also keeps quoted newlines inside
-    their field), every record is read as positional text, and each file's
-    first record is taken as that file's header.  A small table of one row
-    per file holds the position of every requested column in that file; it
-    is joined back by file name, and each record's values are picked at
-    those positions.  All of it runs as Spark expressions.
+    whose columns come in different orders would be mixed up.  Here the
+    headers are read first, one record per file; then all files of one layout
+    are scanned together, once, for the requested columns alone.  Quoted line
+    breaks stay inside their field.
 
     ``columns`` are header texts, or a mapping from header text to the name
     of the output column.  Empty and missing fields read as null; spaces
-    inside values are kept.  Files may have any number of columns; the scan
-    fails when a file lacks one of ``columns`` in its header.
+    inside values are kept.  Fails when a file's header lacks one of
+    ``columns``; files without any text are left out.
     """
-    names = list(columns.values()) if isinstance(columns, Mapping) else list(columns)
-    columns = list(columns)
-    commas = F.length("value") - F.length(F.replace("value", F.lit(","), F.lit("")))
-    width = (spark.read.text(path).agg(F.max(commas)).first()[0] or 0) + 1
-    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
-    raw = (
-        spark.read.schema(schema)
-        .option("header", False)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("encoding", encoding)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-        .select(
-            F.array(*[F.col(f"_c{i}") for i in range(width)]).alias("_fields"),
-            F.col("_metadata.file_path").alias("_file"),
-            F.monotonically_increasing_id().alias("_pos"),
-        )
-    )
-    # One row per file: the record read first from that file is its header.
-    first = raw.groupBy("_file").agg(
-        F.min_by("_fields", "_pos").alias("_header"), F.min("_pos").alias("_header_pos")
-    )
-    positions = first.select(
-        "_file",
-        "_header_pos",
-        *[F.array_position("_header", F.lit(c)).cast("int").alias(f"_p{i}") for i, c in enumerate(columns)],
-    )
-
-    def pick(i: int, c: str) -> F.Column:
-        pos = F.col(f"_p{i}")
-        missing = F.raise_error(
-            F.concat(F.lit(f"CSV header lacks column {c!r}: "), F.col("_file"))
+    names = dict(columns) if isinstance(columns, Mapping) else {c: c for c in columns}
+    files = [unquote(file) for file in spark.read.text(path).inputFiles()]
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        headers = list(pool.map(lambda file: _first_record(spark, file, encoding), files))
+    layouts: dict[tuple[str, ...], list[str]] = defaultdict(list)
+    for file, header in zip(files, headers):
+        missing = [c for c in names if c not in header]
+        if header and missing:
+            raise ValueError(f"CSV header lacks column {missing[0]!r}: {file}")
+        if header:
+            layouts[header].append(file)
+
+    out = spark.createDataFrame([], T.StructType([T.StructField(name, T.StringType()) for name in names.values()]))
+    for header, same in layouts.items():
+        rows = (
+            spark.read.schema(T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(header))]))
+            .option("header", True)
+            .option("multiLine", True)
+            .option("escape", '"')
+            .option("encoding", encoding)
+            .option("maxColumns", max(20480, 2 * len(header)))
+            .csv(same)
         )
-        return F.when(pos > 0, F.element_at("_fields", pos)).otherwise(missing)
-
-    # One row per input file; adaptive execution broadcasts it while it is small.
-    data = raw.join(positions, "_file").where(F.col("_pos") != F.col("_header_pos"))
-    picked = data.select(*[pick(i, c).alias(name) for i, (c, name) in enumerate(zip(columns, names))])
-    return picked.select(*[_nullify_empty(name).alias(name) for name in names])
+        picked = [F.nullif(F.col(f"_c{header.index(c)}"), F.lit("")).alias(name) for c, name in names.items()]
+        out = out.unionByName(rows.select(*picked))
+    return out
 
 
 def read_cp1252_csv(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 
 import pytest
@@ -98,3 +99,25 @@ def test_wide_csv_with_renamed_header(spark, scratch):
         file.write(",".join(header) + "\n" + ",".join(str(k) for k in range(300)) + "\n")
     found = read_csv_by_header(spark, scratch, {"LocationID": "location_id", "c3": "c3"})
     assert [r.asDict() for r in found.collect()] == [{"location_id": "200", "c3": "3"}]
+
+
+def test_csv_fields_of_any_shape(spark, scratch):
+    """Many commas in a field, quoted line breaks in a header, odd file names, empty and packed files."""
+    commas = "," * 25_000
+    write(f"{scratch}/a b%20,.csv", f'code,"long\nname"\n1,"{commas}"\n2,"say ""hi"""\n')
+    write(f"{scratch}/more.csv", '\n"long\nname",other,code\nx,y,3\n,,4\n')
+    write(f"{scratch}/none.csv", "")
+    write(f"{scratch}/packed.csv.gz", gzip.compress(b'code,"long\nname"\n5,z\n'))
+    found = read_csv_by_header(spark, scratch, {"code": "code", "long\nname": "name"})
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("1", commas), ("2", 'say "hi"'), ("3", "x"), ("4", None), ("5", "z")
+    ]
+
+
+def test_csv_files_are_scanned_once_per_layout(spark, scratch):
+    for k, header in enumerate(["a,b,c", "b,c,a", "a,b,c", "a,b,c"]):
+        write(f"{scratch}/{k}.csv", f"{header}\n1,2,3\n")
+    found = read_csv_by_header(spark, scratch, ["b"])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan csv") == 2 and "ReadSchema: struct<_c0:string>" in plan
+    assert sorted(r["b"] for r in found.collect()) == ["1", "2", "2", "2"]
