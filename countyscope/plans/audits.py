@@ -330,7 +330,6 @@ def health_release_revisions(candidates: DataFrame) -> DataFrame:
     many times is reduced map-side rather than sorted in one task.
     """
     key = ("county_fips", "year", "measure_id", "data_value_type")
-    dec = "decimal(24,6)"
     agg = candidates.groupBy(*key).agg(
         F.countDistinct("extracted_at").alias("releases"),
         F.min(F.struct("extracted_at", "data_value")).alias("_first"),
@@ -338,10 +337,13 @@ def health_release_revisions(candidates: DataFrame) -> DataFrame:
     )
     first = F.col("_first.data_value")
     latest = F.col("_latest.data_value")
+    # Differences of decimals have no rounding noise; larger values are whole numbers.
+    written = latest.cast("decimal(35,17)") - first.cast("decimal(35,17)")
+    usual = (F.abs(latest) < 1e17) & (F.abs(first) < 1e17)
     return agg.where(F.col("releases") > 1).select(
         *key,
         "releases",
         first.alias("first_value"),
         latest.alias("latest_value"),
-        (latest.cast(dec) - first.cast(dec)).cast("double").alias("revision"),
+        F.when(usual, written.cast("double")).otherwise(latest - first).alias("revision"),
     )

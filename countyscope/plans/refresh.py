@@ -4,13 +4,13 @@ Parquet has no multi-table transaction, so the refresh never touches the
 published warehouse until everything is known to be good:
 
 1. The seven tables are built from staging in dependency order, each
-   written once to a scratch folder under the shared checkpoint root
-   (cutting lineage, so a lost executor rereads them rather than
-   recomputing from the raw extracts).
+   written once to a scratch folder under the shared checkpoint root, facts
+   with fresh sequential ids (cutting lineage, so a lost executor rereads them
+   rather than recomputing from the raw extracts).
 2. The four constraint checks run on those written tables; their counts
    per table are one small collected result (seven rows).
 3. Only when no table has a violation are the tables written, facts
-   partitioned by year with fresh sequential ids, into a new version folder,
+   partitioned by year, into a new version folder,
    and then published together by one manifest.  Readers keep seeing the
    previous version until the manifest exists, so a failed or interrupted
    refresh leaves the old warehouse untouched and can simply be rerun.
@@ -104,7 +104,7 @@ def write_warehouse(
         path = f"{root}/{version}/{name}"
         df = df.withColumns({c: F.col(c).cast(kind) for c, kind in STORED_TYPES.get(name, {}).items()})
         if name in FACT_ID_ORDER:
-            numbered = with_sequential_id(df, FACT_ID_ORDER[name])
+            numbered = df if "id" in df.columns else with_sequential_id(df, FACT_ID_ORDER[name])
             numbered.select(*_stored_names(name)).write.mode("errorifexists").partitionBy(
                 "year"
             ).parquet(path)
@@ -138,13 +138,13 @@ def build_materialized(
     the same step do not depend on each other and are written together.
     """
 
+    def keep_one(name: str, df: DataFrame) -> DataFrame:
+        # Numbering a fact stores it too.
+        order = FACT_ID_ORDER.get(name)
+        return with_sequential_id(df, order) if order else store.materialize(df, f"refresh-{name}")
+
     def keep(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        return store.run_together(
-            {
-                name: (lambda n=name, df=df: store.materialize(df, f"refresh-{n}"))
-                for name, df in frames.items()
-            }
-        )
+        return store.run_together({name: (lambda n=name, df=df: keep_one(n, df)) for name, df in frames.items()})
 
     first = keep({"grain": health_grain(health), "dim_coc": build_dim_coc(counts)})
     grain, dim_coc = first["grain"], first["dim_coc"]

@@ -234,3 +234,11 @@ def test_values_beyond_a_declared_type_fail(spark):
     assert [r["v"] for r in df.select(narrowed("v", "decimal(5,2)").alias("v")).collect()] == [Decimal("123.45"), None]
     with pytest.raises(Exception, match="does not fit"):
         df.select(narrowed("v", "decimal(4,2)").alias("v")).collect()
+
+
+def test_revisions_are_exact_at_any_size(spark):
+    landings = {"a": (0.1, 0.30000001), "b": (1e20, 3e20), "c": (5.0, 1e20)}
+    rows = [(k, 2020, "M", "T", v, day) for k, values in landings.items() for day, v in enumerate(values)]
+    schema = "county_fips string, year int, measure_id string, data_value_type string, data_value double, extracted_at int"
+    found = audits.health_release_revisions(spark.createDataFrame(rows, schema)).collect()
+    assert {r["county_fips"]: r["revision"] for r in found} == {"a": 0.20000001, "b": 2e20, "c": 1e20}

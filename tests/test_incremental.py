@@ -13,6 +13,7 @@ from countyscope.plans import staging
 from countyscope.sources import store
 from countyscope.sources.tables import RawSources
 from countyscope.streaming import incremental
+from countyscope.streaming import jobs as stream_jobs
 
 
 def land(df, folder: str, name: str) -> None:
@@ -103,8 +104,6 @@ def test_upsert_stream_publishes_latest_per_key(spark, small_dir):
 
 
 def test_stream_jobs_accept_extracts_stored_as_folders(spark, small_dir):
-    from countyscope.streaming import jobs as stream_jobs
-
     places = RawSources(spark, small_dir).places
     source = tempfile.mkdtemp(prefix="folder-source-")
     places.repartition(3).write.parquet(f"{source}/places_extract.parquet")
@@ -113,3 +112,21 @@ def test_stream_jobs_accept_extracts_stored_as_folders(spark, small_dir):
     assert multiset(staged) == multiset(staging.stage_health(places))
     latest = stream_jobs.health_upsert_latest(spark, source)
     assert multiset(latest) == multiset(incremental.merge_latest(None, incremental.latest_candidates(places)))
+
+
+def test_stream_jobs_start_afresh_when_a_landed_file_was_replaced(spark, small_dir):
+    places = RawSources(spark, small_dir).places.where("location_id is not null")
+    source = tempfile.mkdtemp(prefix="replaced-source-")
+    some = [places.where(F.col("year") == year) for year in ("2019", "2020", "2021")]
+    land(some[0], source, "places_extract")
+    land(some[1], source, "places_extract_more")
+    table = f"{source}/places_extract.parquet"
+    first = stream_jobs.health_stream_stage(spark, source)
+    assert multiset(first) == multiset(staging.stage_health(some[0].union(some[1])))
+    again = stream_jobs.health_stream_stage(spark, source)
+    assert sorted(again.inputFiles()) == sorted(first.inputFiles())
+    os.remove(table)
+    land(some[2], source, "places_extract")
+    spark.catalog.refreshByPath(source)
+    replaced = stream_jobs.health_stream_stage(spark, source)
+    assert multiset(replaced) == multiset(staging.stage_health(some[2].union(some[1])))
