@@ -134,7 +134,6 @@ def pack_documents(spark: SparkSession, source_dir: str, tokenizer_dir: str | No
     """
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces = packing.tokenize_pieces(read_raw(spark, source_dir, "documents"), tokenizer, end_id=0, capacity=2048)
-    packed = packing.pack(Scratch(spark, "packing").save(pieces), capacity=2048)
-    return packed.select(
-        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
-    )
+    digests = Scratch(spark, "packing").save(pieces).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    packed = packing.pack(digests, capacity=2048)
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")

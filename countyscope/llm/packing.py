@@ -285,6 +285,9 @@ def _places(plan: list[Bins], capacity: int) -> np.ndarray:
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to stored pieces of ``tokenize_pieces``.
 
+    Other columns are kept but for ``task`` and ``nth``; where the ids aren't
+    needed, drop them first, since pieces are shuffled once.
+
     Null and empty texts are packed too, as their end id alone; rows that
     repeat a document are packed each.  An empty table gives no sequences.
     """
@@ -306,7 +309,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     ranked = pieces.join(earlier, ["task", "length"])
     placed = ranked.withColumn("place", place("length", F.col("earlier") + F.col("nth")))
-    return placed.select("doc_id", "piece", "start", "length", "ids", "place.sequence_id", "place.offset")
+    kept = [F.col(name) for name in pieces.columns if name not in ("task", "nth")]
+    return placed.select(*kept, "place.sequence_id", "place.offset")
 
 
 def sequences(packed: DataFrame) -> DataFrame:
