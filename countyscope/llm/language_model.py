@@ -6,28 +6,33 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countyscope.llm import wordhash
 from countyscope.llm.line_crf import held_out
 from countyscope.llm.scratch import small_side
 
-#: Stands before the first word of a text.
-_START = np.uint64(0x2545F4914F6CDD1D)
+#: Follows the last word of a text.
+_END = np.uint64(0x2545F4914F6CDD1D)
 _WORD = r"[^\x20\x09-\x0D]+"
+#: Occurrences that both models add to every word, and to every pair of words.
+ADDED, ADDED_PAIRS = 0.1, 1.0
 
 
 def _ngrams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, hash and occurrences of each text's words and pairs of neighbouring words."""
+    """Row, hash and occurrences of each text's words, and of its words with what follows them.
+
+    Hashes of single words are odd, those of pairs even.
+    """
     hashes, _, _, word_bounds = wordhash.words(data, bounds, lower_case=False)
     row = np.repeat(np.arange(len(bounds) - 1), np.diff(word_bounds))
-    before = np.append(_START, hashes[:-1])[: len(hashes)]
-    before[word_bounds[:-1][np.diff(word_bounds) > 0]] = _START
-    values = np.concatenate([hashes, wordhash.mix(before * np.uint64(0xD6E8FEB86659FD93) + hashes)])
+    following = np.append(hashes[1:], _END)[: len(hashes)]
+    following[word_bounds[1:][np.diff(word_bounds) > 0] - 1] = _END
+    pairs = wordhash.mix(hashes * np.uint64(0xD6E8FEB86659FD93) + following)
+    values = np.concatenate([hashes | np.uint64(1), pairs & ~np.uint64(1)])
     row = np.concatenate([row, row])
-    bits = wordhash.ROW_BITS
-    order = np.argsort((row.astype(np.uint64) << np.uint64(64 - bits)) | (values >> np.uint64(bits)))
+    order = np.lexsort((values, row))
     values, row = values[order], row[order]
     new = np.ones(len(values), dtype=bool)
     new[1:] = (values[1:] != values[:-1]) | (row[1:] != row[:-1])
@@ -53,26 +58,47 @@ def document_ngrams(texts: DataFrame) -> DataFrame:
     return texts.select("key", "target", "text").mapInArrow(count, "key bigint, target int, ngram bigint, n bigint")
 
 
-def ngram_losses(ngrams: DataFrame) -> DataFrame:
-    """Bits of each n-gram in the target model and in the background model.
+def text_losses(ngrams: DataFrame) -> DataFrame:
+    """Bits per word of each text in the target model and in the background model.
 
-    Both models spread one added occurrence over every n-gram of the shared
-    vocabulary.  The background's counts are scaled to the target's size, so
-    that both are smoothed alike.
+    Each model predicts a word by how often it occurs, and again by how often
+    it follows the word before it; a prediction's loss is the mean of both.
+    ``ADDED`` occurrences go to every word of the vocabulary, which both
+    models share, and ``ADDED_PAIRS`` to every pair.  A text's own words are
+    taken out of the counts first, so that a text which a model was made from
+    scores like any other.  The background's counts are scaled to the
+    target's size, so that both models are smoothed alike.
     """
     counts = ngrams.groupBy("ngram").agg(
         F.sum("n").alias("background"), F.sum(F.col("n") * F.col("target")).alias("in_target")
     )
-    totals = counts.agg(
-        F.sum("in_target").alias("size"),
-        (F.sum("in_target") / F.sum("background")).alias("scale"),
-        F.count(F.lit(1)).alias("vocabulary"),
+    word = F.col("ngram").bitwiseAND(1) == 1
+    size, target_size, vocabulary = (
+        counts.where(word)
+        .agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("background", "in_target")], F.count(F.lit(1)))
+        .first()
+    )
+    scale = target_size / size if size else 0.0
+
+    def bits(others: Column) -> Column:
+        """What an n-gram adds to the loss, but for the models' size: as a prediction, and as what stands before one."""
+        single = F.log2(others + ADDED_PAIRS * vocabulary) - F.log2(others + ADDED)
+        return F.sum(F.col("n") * F.when(word, single).otherwise(-F.log2(others + ADDED_PAIRS)))
+
+    def loss(name: str, others_size: Column) -> Column:
+        whole = F.log2(others_size + ADDED * vocabulary)
+        return ((F.col(name) / F.col("words") + whole) / 2).alias(name)
+
+    texts = ngrams.join(counts, "ngram").groupBy(F.col("key").alias("scored")).agg(
+        bits(F.col("in_target") - F.col("n") * F.col("target")).alias("target_loss"),
+        bits((F.col("background") - F.col("n")) * scale).alias("background_loss"),
+        F.sum(F.when(word, F.col("n"))).alias("words"),
+        F.max("target").alias("target"),
     )
-    whole = F.log2(F.col("size") + F.col("vocabulary"))
-    return counts.crossJoin(F.broadcast(totals)).select(
-        "ngram",
-        (whole - F.log2(F.col("in_target") + 1.0)).alias("target_bits"),
-        (whole - F.log2(F.col("background") * F.col("scale") + 1.0)).alias("background_bits"),
+    return texts.select(
+        "scored",
+        loss("target_loss", target_size - F.col("words") * F.col("target")),
+        loss("background_loss", (size - F.col("words")) * scale),
     )
 
 
@@ -80,33 +106,23 @@ def score_by_difference(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score each whole text by how much better the target model predicts it.
 
     The target corpus is the documents labelled with ``quality`` 1, without
-    those held out for testing; the background is all documents.  Both models
-    count words and pairs of neighbouring words, just as they are written,
-    over one vocabulary: every word and pair of the corpus.  The counts stay
-    in tables that grow with the corpus and are joined to the n-grams of each
-    document.
+    those held out for testing; the background is all documents.  Words count
+    as they are written.  The counts stay in tables that grow with the corpus
+    and are joined to the n-grams of each document.
 
     Returns, per row of ``docs``: ``doc_id``, ``n_tokens`` (words),
-    ``target_loss`` and ``background_loss`` (mean bits per word or pair) and
+    ``target_loss`` and ``background_loss`` (mean bits per word) and
     ``loss_difference`` (target minus background; below 0 the text is closer
     to the target).  Null texts and those without words have no tokens and
     null losses.
     """
     target = labels.where("quality = 1 and doc_id is not null").where(~held_out()).select("doc_id").distinct()
-    # Rows with the same id and text have the same mean losses, so they can share a key.
+    # Rows with the same id and text have the same losses, so they share a key and count once.
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
-    marked = keyed.join(small_side(target.select("doc_id", F.lit(1).alias("target")), 16), "doc_id", "left")
-    ngrams = document_ngrams(marked.withColumn("target", F.coalesce("target", F.lit(0))))
-    means = ngrams.join(ngram_losses(ngrams), "ngram").groupBy(F.col("key").alias("scored")).agg(
-        (F.sum(F.col("n") * F.col("target_bits")) / F.sum("n")).alias("target_loss"),
-        (F.sum(F.col("n") * F.col("background_bits")) / F.sum("n")).alias("background_loss"),
-    )
+    marked = keyed.dropDuplicates(["key"]).join(small_side(target.select("doc_id", F.lit(1).alias("target")), 16), "doc_id", "left")
+    losses = text_losses(document_ngrams(marked.withColumn("target", F.coalesce("target", F.lit(0)))))
     n_tokens = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("bigint")
     rows = keyed.select("doc_id", "key", n_tokens.alias("n_tokens"))
-    return rows.join(means, F.col("key") == F.col("scored"), "left").select(
-        "doc_id",
-        "n_tokens",
-        "target_loss",
-        "background_loss",
-        (F.col("target_loss") - F.col("background_loss")).alias("loss_difference"),
-    )
+    scored = rows.join(losses, F.col("key") == F.col("scored"), "left")
+    difference = (F.col("target_loss") - F.col("background_loss")).alias("loss_difference")
+    return scored.select("doc_id", "n_tokens", "target_loss", "background_loss", difference)

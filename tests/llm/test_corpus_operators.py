@@ -376,11 +376,47 @@ def test_language_models_tell_good_from_bad(spark):
     good = [found[k]["loss_difference"] for k in held if k % 4]
     bad = [found[k]["loss_difference"] for k in held if k % 4 == 0]
     assert max(good) < min(bad)
-    counts = [(k, k % 2, k % 50, 1 + k % 3) for k in range(200)]
-    losses = language_model.ngram_losses(spark.createDataFrame(counts, "key bigint, target int, ngram bigint, n bigint")).collect()
-    assert len(losses) == 50
-    assert sum(2.0 ** -r["target_bits"] for r in losses) == pytest.approx(1)
-    assert sum(2.0 ** -r["background_bits"] for r in losses) == pytest.approx(1)
+    # Texts that the target model was made from score like held-out ones.
+    trained = [found[k]["loss_difference"] for k in range(240) if k % 4 and k not in held]
+    noise = np.std(good) / len(good) ** 0.5 + np.std(trained) / len(trained) ** 0.5
+    assert abs(np.mean(trained) - np.mean(good)) < 3 * noise
+
+
+def test_language_model_losses_match_a_plain_version(spark, rows):
+    labels = [(k, 1 - k % 3 % 2) for k in range(len(rows))] + [(2, 1), (None, 1)]
+    target = {k for k, quality in labels if quality and k is not None and zlib.crc32(str(k).encode()) % 3 != 1}
+    texts = {(r[0], r[1]): (r[1] or "").encode().split() for r in rows}
+    ngrams = {key: collections.Counter([*words, *zip(words, [*words[1:], None])]) for key, words in texts.items()}
+    everything, of_target = collections.Counter(), collections.Counter()
+    for key, counts in ngrams.items():
+        everything.update(counts)
+        of_target.update(counts if key[0] in target else {})
+    sizes = [sum(n for w, n in counts.items() if isinstance(w, bytes)) for counts in (everything, of_target)]
+    vocabulary = sum(isinstance(w, bytes) for w in everything)
+
+    def loss(key: tuple, model: dict, size: float, own: int, scale: float) -> float:
+        others = lambda gram: (model[gram] - own * ngrams[key][gram]) * scale
+        words, total = texts[key], 0.0
+        for word, following in zip(words, [*words[1:], None]):
+            total -= np.log2((others(word) + 0.1) / ((size - own * len(words)) * scale + 0.1 * vocabulary))
+            total -= np.log2((others((word, following)) + 1) / (others(word) + vocabulary))
+        return total / len(words) / 2
+
+    found = language_model.score_by_difference(
+        spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(labels, "doc_id bigint, quality int")
+    ).collect()
+    assert sorted(str(r["doc_id"]) for r in found) == sorted(str(r[0]) for r in rows)
+    want = collections.defaultdict(list)
+    for key, words in texts.items():
+        if words:
+            losses = loss(key, of_target, sizes[1], key[0] in target, 1), loss(key, everything, sizes[0], 1, sizes[1] / sizes[0])
+            want[key[0]].append((len(words), *losses))
+    for r in found:
+        if r["n_tokens"]:
+            got = (r["n_tokens"], r["target_loss"], r["background_loss"])
+            assert any(got == pytest.approx(w, rel=1e-9) for w in want[r["doc_id"]])
+        else:
+            assert r["target_loss"] is None and r["loss_difference"] is None
 
 
 def test_language_models_tell_words_apart(spark):
