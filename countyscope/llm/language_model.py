@@ -58,16 +58,19 @@ def document_ngrams(texts: DataFrame) -> DataFrame:
     return texts.select("key", "target", "text").mapInArrow(count, "key bigint, target int, ngram bigint, n bigint")
 
 
-def text_losses(ngrams: DataFrame) -> DataFrame:
-    """Bits per word of each text in the target model and in the background model.
+def text_losses(ngrams: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add each text's bits per word in the target model and in the background model.
+
+    ``texts`` has the ``key`` of the n-grams and ``n_tokens``.
 
     Each model predicts a word by how often it occurs, and again by how often
     it follows the word before it; a prediction's loss is the mean of both.
     ``ADDED`` occurrences go to every word of the vocabulary, which both
     models share, and ``ADDED_PAIRS`` to every pair.  A text's own words are
     taken out of the counts first, so that a text which a model was made from
-    scores like any other.  The background's counts are scaled to the
-    target's size, so that both models are smoothed alike.
+    scores like any other; a row that repeats a text is another text.  The
+    background's counts are scaled to the target's size, so that both models
+    are smoothed alike.
     """
     counts = ngrams.groupBy("ngram").agg(
         F.sum("n").alias("background"), F.sum(F.col("n") * F.col("target")).alias("in_target")
@@ -89,16 +92,16 @@ def text_losses(ngrams: DataFrame) -> DataFrame:
         whole = F.log2(others_size + ADDED * vocabulary)
         return ((F.col(name) / F.col("words") + whole) / 2).alias(name)
 
-    texts = ngrams.join(counts, "ngram").groupBy(F.col("key").alias("scored")).agg(
+    sums = ngrams.join(counts, "ngram").groupBy(F.col("key").alias("scored")).agg(
         bits(F.col("in_target") - F.col("n") * F.col("target")).alias("target_loss"),
         bits((F.col("background") - F.col("n")) * scale).alias("background_loss"),
         F.sum(F.when(word, F.col("n"))).alias("words"),
         F.max("target").alias("target"),
     )
-    return texts.select(
-        "scored",
-        loss("target_loss", target_size - F.col("words") * F.col("target")),
-        loss("background_loss", (size - F.col("words")) * scale),
+    return texts.join(sums, F.col("key") == F.col("scored"), "left").select(
+        *texts.columns,
+        loss("target_loss", target_size - F.col("n_tokens") * F.col("target")),
+        loss("background_loss", (size - F.col("n_tokens")) * scale),
     )
 
 
@@ -117,12 +120,11 @@ def score_by_difference(docs: DataFrame, labels: DataFrame) -> DataFrame:
     null losses.
     """
     target = labels.where("quality = 1 and doc_id is not null").where(~held_out()).select("doc_id").distinct()
-    # Rows with the same id and text have the same losses, so they share a key and count once.
+    # Rows with the same id and text have the same losses, so they can share a key.
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
-    marked = keyed.dropDuplicates(["key"]).join(small_side(target.select("doc_id", F.lit(1).alias("target")), 16), "doc_id", "left")
-    losses = text_losses(document_ngrams(marked.withColumn("target", F.coalesce("target", F.lit(0)))))
+    marked = keyed.join(small_side(target.select("doc_id", F.lit(1).alias("target")), 16), "doc_id", "left")
+    ngrams = document_ngrams(marked.withColumn("target", F.coalesce("target", F.lit(0))))
     n_tokens = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("bigint")
-    rows = keyed.select("doc_id", "key", n_tokens.alias("n_tokens"))
-    scored = rows.join(losses, F.col("key") == F.col("scored"), "left")
+    scored = text_losses(ngrams, keyed.select("doc_id", "key", n_tokens.alias("n_tokens")))
     difference = (F.col("target_loss") - F.col("background_loss")).alias("loss_difference")
     return scored.select("doc_id", "n_tokens", "target_loss", "background_loss", difference)

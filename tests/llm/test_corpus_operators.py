@@ -388,9 +388,9 @@ def test_language_model_losses_match_a_plain_version(spark, rows):
     texts = {(r[0], r[1]): (r[1] or "").encode().split() for r in rows}
     ngrams = {key: collections.Counter([*words, *zip(words, [*words[1:], None])]) for key, words in texts.items()}
     everything, of_target = collections.Counter(), collections.Counter()
-    for key, counts in ngrams.items():
-        everything.update(counts)
-        of_target.update(counts if key[0] in target else {})
+    for key in [(r[0], r[1]) for r in rows]:
+        everything.update(ngrams[key])
+        of_target.update(ngrams[key] if key[0] in target else {})
     sizes = [sum(n for w, n in counts.items() if isinstance(w, bytes)) for counts in (everything, of_target)]
     vocabulary = sum(isinstance(w, bytes) for w in everything)
 
