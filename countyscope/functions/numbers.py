@@ -14,8 +14,6 @@ how rows are split across partitions and avoids the double rounding of
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -104,10 +102,28 @@ def add_sums(c: Column | str) -> Column:
     return _summed(sums["whole"] + carried, F.pmod(sums["part"], F.lit(1)))
 
 
-def _with(values: dict[str, Column], result: Callable[[Column], Column]) -> Column:
-    """``result`` of a struct of the values, each of which is computed once."""
-    row = F.struct(*[value.alias(name) for name, value in values.items()])
-    return F.get(F.transform(F.array(row), result), F.lit(0))
+# Long division of an exact sum ``of`` (whole, part) by n, in steps that each name what the next one
+# needs.  Written as SQL, since building so many column objects would take longer than most queries.
+_DIVISION = """of -> transform(array(struct(
+    of.n AS n, of.whole + floor(of.part) AS whole, pmod(of.part, 1) * {unit} AS part
+)), a -> transform(array(struct(
+    a.n AS n, a.whole AS whole, CAST(pmod(a.whole, a.n) AS BIGINT) AS rest, a.part AS part
+)), b -> transform(array(struct(
+    b.n AS n, b.whole AS whole, b.rest AS rest,
+    b.rest * {unit} + CAST(floor(b.part) AS BIGINT) AS places, pmod(b.part, 1) AS below
+)), c -> transform(array(struct(
+    c.n AS n, c.whole AS whole, c.rest AS rest, c.places AS places, c.below AS below, pmod(c.places, c.n) AS left
+)), d -> transform(array(
+    CAST((d.whole - d.rest) / d.n AS DECIMAL(30, 0)) + (
+        CAST((d.places - d.left) / d.n AS DECIMAL(19, 0)) + CASE
+            WHEN (2 * d.left = d.n AND d.below = 0) OR (2 * d.left = d.n - 1 AND d.below = 0.5)
+            THEN CAST(d.whole >= 0 AS INT)
+            ELSE CAST(2 * d.left >= d.n OR (2 * d.left = d.n - 1 AND d.below > 0.5) AS INT)
+        END
+    ) / {unit}
+), mean -> coalesce(
+    try_cast(mean AS DECIMAL({digits}, {scale})), CAST(sign(mean) AS INT) * CAST('{largest}' AS DECIMAL({digits}, {scale}))
+))[0])[0])[0])[0])[0]"""
 
 
 def rounded_quotient(total: Column, count: Column, scale: int) -> Column:
@@ -115,25 +131,11 @@ def rounded_quotient(total: Column, count: Column, scale: int) -> Column:
 
     Long division in whole numbers: no digit is lost before the rounding.
     """
-    unit = 10**scale
-
-    def divide(of: Column) -> Column:
-        whole, part = of["whole"] + F.floor(of["part"]), F.pmod(of["part"], F.lit(1)) * unit
-        first = F.pmod(whole, of["n"]).cast("bigint")
-        places = first * unit + F.floor(part).cast("bigint")
-        parts = {"n": of["n"], "whole": whole, "first": first, "places": places, "below": F.pmod(part, F.lit(1))}
-        return _with(parts, round_places)
-
-    def round_places(of: Column) -> Column:
-        n, below, left = of["n"], of["below"], F.pmod(of["places"], of["n"])
-        half = ((2 * left == n) & (below == 0)) | ((2 * left == n - 1) & (below == 0.5))
-        up = F.when(half, of["whole"] >= 0).otherwise((2 * left >= n) | ((2 * left == n - 1) & (below > 0.5)))
-        places = ((of["places"] - left) / n).cast("decimal(19,0)") + up.cast("int")
-        quotient = {"whole": (of["whole"] - of["first"]) / n, "places": places / F.lit(unit)}
-        return _with(quotient, lambda q: _fixed_or_largest(q["whole"], WIDE_DIGITS, scale) + q["places"])
-
-    sums = {"whole": total["whole"], "part": total["part"], "n": F.when(count > 0, count)}
-    return _with({"mean": _with(sums, divide)}, lambda of: _fixed_or_largest(of["mean"], WIDE_DIGITS, scale))
+    largest = "9" * (WIDE_DIGITS - scale)
+    division = _DIVISION.format(unit=10**scale, digits=WIDE_DIGITS, scale=scale, largest=largest)
+    sums = F.struct(total["whole"].alias("whole"), total["part"].alias("part"), F.nullif(count, F.lit(0)).alias("n"))
+    mean = F.get(F.call_function("transform", F.array(sums), F.expr(division)), F.lit(0))
+    return mean.cast(f"decimal({WIDE_DIGITS},{scale})")
 
 
 def exact_mean(c: Column | str, scale: int) -> Column:
