@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Turns of one conversation that are packed together; longer ones are packed in parts.
@@ -48,9 +48,30 @@ def parse_turns(formatted: str) -> list[tuple[str, str]]:
     ]
 
 
-def word_tokens(text: Column) -> Column:
-    """Tokens of a text, estimated as words and single marks."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]")), F.lit(0))
+def count_tokens(turns: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Add ``tokens``: the ids that each formatted turn takes, the template's marks included.
+
+    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``.  The tokenizer file is read on the driver and sent along (1 to 2 MB).
+    Tokenizers don't join letters to marks, and marks that meet between two
+    turns never take more ids together than apart; so a window has at most as
+    many ids as its turns have in all.
+    """
+    with open(tokenizer_path, encoding="utf-8") as file:
+        tokenizer_json = turns.sparkSession.sparkContext.broadcast(file.read())
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_str(tokenizer_json.value)
+        for batch in batches:
+            texts = zip(batch.column("role").to_pylist(), batch.column("text").to_pylist())
+            sizes = [
+                len(tokenizer.encode(format_turn(role or "", text or "")[0], add_special_tokens=False).ids)
+                for role, text in texts
+            ]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sizes, pa.int32())], [*batch.schema.names, "tokens"])
+
+    return turns.mapInArrow(count, "conv_id bigint, turn bigint, role string, text string, tokens int")
 
 
 @dataclass
@@ -128,8 +149,10 @@ _WINDOWS = (
 )
 
 
-def format_windows(conversations: DataFrame, budget: int = 1024, history: int = 2) -> DataFrame:
-    """Cut conversations into formatted windows of at most ``budget`` tokens.
+def format_windows(
+    conversations: DataFrame, tokenizer_path: str, budget: int = 1024, history: int = 2
+) -> DataFrame:
+    """Cut conversations into formatted windows of at most ``budget`` ids of a tokenizer.
 
     Turns are ordered by ``turn`` (null first), then role and text, so repeated
     rows stay.  Running sums of turn tokens choose the longest run of whole
@@ -147,9 +170,8 @@ def format_windows(conversations: DataFrame, budget: int = 1024, history: int =
     with the turns before a part as context, so no task has to hold or pack
     one whole; tasks stream over sorted rows.
     """
-    turns = conversations.select(
-        "conv_id", F.col("turn").cast("bigint").alias("turn"), "role", "text", word_tokens(F.col("text")).alias("tokens")
-    ).withColumn("part", F.floor(F.col("turn") / PART_TURNS))
+    turns = conversations.select(F.col("conv_id").cast("bigint"), F.col("turn").cast("bigint"), "role", "text")
+    turns = count_tokens(turns, tokenizer_path).withColumn("part", F.floor(F.col("turn") / PART_TURNS))
     system = (
         turns.where("role = 'system' and turn is not null")
         .groupBy("conv_id")

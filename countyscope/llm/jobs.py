@@ -86,9 +86,14 @@ def tokenize_documents(spark: SparkSession, source_dir: str, tokenizer_dir: str
     return token_files.read_token_table(spark, path)
 
 
-def format_conversations(conversations: DataFrame) -> DataFrame:
-    """Format conversations into windows, store them and digest what was stored."""
-    windows = Scratch(conversations.sparkSession, "chat").save(chat.format_windows(conversations))
+def format_conversations(conversations: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Format conversations into windows, store them and digest what was stored.
+
+    ``tokenizer_dir`` holds ``word_bpe_49k.json``, which counts the windows'
+    tokens; by default, the environment variable TOKENIZER_DIR names it.
+    """
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    windows = Scratch(conversations.sparkSession, "chat").save(chat.format_windows(conversations, tokenizer))
     return chat.digest_windows(windows)
 
 

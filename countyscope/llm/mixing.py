@@ -97,8 +97,10 @@ def plan_mix(
         )
         .select(F.col("source").alias("name"), F.coalesce("last", "below").alias("cut"))
     )
+    # Where whole repetitions reach the target, no document is taken once more, not even one without words.
+    cut = F.when(F.col("rest") > 0, F.coalesce("cut", F.lit(-1))).otherwise(-1)
     return sources.join(cuts, same, "left").select(
-        "source", "source_size", "weight", "target", "whole", F.coalesce("cut", F.lit(-1)).cast("bigint").alias("cut")
+        "source", "source_size", "weight", "target", "whole", cut.cast("bigint").alias("cut")
     )
 
 

@@ -18,16 +18,21 @@ def virtual_slot(slots: int = SLOTS) -> Column:
     return F.pmod(F.xxhash64("doc_id", "text"), F.lit(slots)).cast("int")
 
 
-def edit_slot_map(slot_sizes: DataFrame, shards: int, current: DataFrame | None = None) -> DataFrame:
-    """Map every slot to a shard so that shards hold nearly equal bytes.
+def edit_slot_map(
+    slot_sizes: DataFrame, shards: int, current: DataFrame | None = None, slots: int = SLOTS
+) -> DataFrame:
+    """Map every slot below ``slots`` to a shard so that shards hold nearly equal bytes.
 
     ``slot_sizes`` has ``virtual_slot`` and ``bytes``, one row per used slot;
     ``current`` is the map to edit, if there is one.  A shard keeps its
     largest slots up to the mean load; only the slots beyond that, and new
     ones, move: largest first, each to the shard with the least bytes so far.
+    Unused slots count as one byte, so that records which come later find a
+    shard too, and not all the same one.
     Both tables have a row per slot, so they have a fixed size at any scale.
     """
-    sizes = slot_sizes.select("virtual_slot", "bytes")
+    every = slot_sizes.sparkSession.range(slots).select(F.col("id").cast("int").alias("virtual_slot"))
+    sizes = every.join(slot_sizes.select("virtual_slot", "bytes"), "virtual_slot", "left").fillna(1, "bytes")
     if current is None:
         placed = sizes.withColumn("shard", F.lit(None).cast("int"))
     else:
@@ -99,7 +104,7 @@ def shard_by_size(records: DataFrame, shards: int, root: str, slots: int = SLOTS
     whole could make one slot large.  An empty table gives an empty result.
     """
     sizes = records.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("rows"))
-    slot_map = publish_slot_map(edit_slot_map(sizes, shards), root, 1)
+    slot_map = publish_slot_map(edit_slot_map(sizes, shards, slots=slots), root, 1)
     earlier = Window.partitionBy("shard").orderBy("virtual_slot").rowsBetween(Window.unboundedPreceding, -1)
     places = sizes.join(slot_map, "virtual_slot").select(
         "virtual_slot", "shard", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("first")
@@ -121,7 +126,7 @@ def add_shard(docs: DataFrame, shards: int, root: str, slots: int = SLOTS) -> Da
     shuffled: the slot map has at most ``slots`` rows and is broadcast.
     """
     sizes = docs.groupBy(virtual_slot(slots).alias("virtual_slot")).agg(F.sum(text_size(F.col("text"))).alias("bytes"))
-    slot_map = publish_slot_map(edit_slot_map(sizes, shards), root, 1)
+    slot_map = publish_slot_map(edit_slot_map(sizes, shards, slots=slots), root, 1)
     slot_map = slot_map.select(F.col("virtual_slot").alias("mapped"), F.col("shard").alias("to_shard"))
     rows = docs.select(F.struct(docs.drop("shard").columns).alias("row"), virtual_slot(slots).alias("at"))
     return rows.join(F.broadcast(slot_map), F.col("at") == F.col("mapped")).select(

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import os
 import random
 import re
 import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from countyscope.llm import (
     chat,
@@ -237,14 +239,39 @@ def test_shards_have_equal_bytes(spark, docs, rows, empty):
     assert sharded.columns == docs.columns
     assert sharded.drop("shard").exceptAll(docs.drop("shard")).isEmpty() and sharded.count() == len(rows)
     assert sharding.add_shard(empty, 4, f"{root}/b").count() == 0
+    loads = [0] * 4
+    for r in sharded.collect():
+        loads[r["shard"]] += len((r["text"] or "").encode()) + 1
+    # One text is longer than all others together; the rest is dealt out evenly.
+    others = sorted(loads)[:-1]
+    assert others[-1] - others[0] <= max(len((r[1] or "").encode()) for r in rows if len(r[1] or "") < 9000) + 1
+
+
+def test_shards_number_their_rows(spark, docs, rows, empty):
+    def records(frame):
+        size = sharding.text_size(F.col("text")).alias("size")
+        return frame.select("doc_id", size, sharding.virtual_slot().alias("virtual_slot"))
+
+    root = Scratch(spark, "test").root
+    found = sharding.shard_by_size(records(docs), 4, f"{root}/a").collect()
+    assert collections.Counter((r["doc_id"], r["size"]) for r in found) == collections.Counter(
+        (r[0], len((r[1] or "").encode()) + 1) for r in rows
+    )
+    places = collections.defaultdict(list)
+    for r in found:
+        places[r["shard"]].append(r["slot"])
+    assert set(places) <= set(range(4)) and all(sorted(p) == list(range(len(p))) for p in places.values())
+    slot_map = sharding.read_slot_map(spark, f"{root}/a").collect()
+    assert sorted(r["virtual_slot"] for r in slot_map) == list(range(sharding.SLOTS))
+    assert sharding.shard_by_size(records(empty), 4, f"{root}/b").count() == 0
 
 
 def test_slot_map_moves_only_what_it_must(spark):
     sizes = spark.range(400).selectExpr("cast(id as int) as virtual_slot", "100 + id % 7 as bytes")
-    first = sharding.edit_slot_map(sizes, 8).cache()
+    first = sharding.edit_slot_map(sizes, 8, slots=400).cache()
     loads = [r["b"] for r in first.join(sizes, "virtual_slot").groupBy("shard").agg({"bytes": "sum"}).toDF("s", "b").collect()]
     assert len(loads) == 8 and max(loads) - min(loads) <= 106
-    grown = sharding.edit_slot_map(sizes, 9, first).withColumnRenamed("shard", "new")
+    grown = sharding.edit_slot_map(sizes, 9, first, slots=400).withColumnRenamed("shard", "new")
     moved = first.join(grown, "virtual_slot").where("shard <> new").count()
     assert 30 <= moved <= 60
     root = Scratch(spark, "test").root
@@ -274,6 +301,7 @@ def test_mix_reaches_capped_targets(docs, rows, empty):
     mixed = mixing.mix_sources(docs)
     assert mixed.columns == docs.columns and mixed.count() == sum(r["copies"] for r in found)
     assert mixing.mix_sources(empty).count() == 0
+    assert max(r["copies"] for r in found if r["target"] == 2 * r["source_size"]) == 2
 
 
 def test_passages_of_tests_are_found(spark, docs, rows):
@@ -309,14 +337,23 @@ def test_test_items_in_parts_give_the_same(spark, docs, rows, monkeypatch):
 
 def test_chat_windows_read_back(spark):
     """Made-up turns, some of which hold the template's own marks."""
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("TOKENIZER_DIR names no folder of tokenizers")
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     marks = ["<s>", "</s>", "<\\s>", "a\\nb", "", None, "</s>[INST] ok [/INST]"]
     turns = [(1, 0, "system", "be brief")]
     turns += [(1, k, "assistant" if k % 2 else "user", f"{marks[k % 7] or ''} turn {k}") for k in range(1, 700)]
     turns += [(2, k, r, t) for k, (r, t) in enumerate([(None, None), ("a\nb\\", "x"), ("assistant", marks[1])])]
     turns += [(3, 0, "user", "same"), (3, 0, "user", "same"), (None, None, "assistant", "lost")]
     frame = spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string")
-    windows = chat.format_windows(frame, budget=60, history=2).cache()
-    assert windows.where("n_tokens > 60").count() == 0 and windows.agg({"n_repeated": "max"}).first()[0] == 3
+    windows = chat.format_windows(frame, path, budget=90, history=2).cache()
+    encode = Tokenizer.from_file(path).encode
+    for r in windows.collect():
+        assert len(encode(r["text"], add_special_tokens=False).ids) <= r["n_tokens"] <= 90
+    assert windows.agg({"n_repeated": "max"}).first()[0] == 3
+    assert chat.digest_windows(chat.format_windows(frame.limit(0), path)).count() == 0
     by = collections.defaultdict(list)
     for turn in turns:
         by[turn[0]].append(turn)
