@@ -6,16 +6,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countyscope.llm import wordhash
 from countyscope.llm.line_crf import held_out
-from countyscope.llm.scratch import small_side
+from countyscope.llm.scratch import Scratch, small_side
 
 #: Follows the last word of a text.
 _END = np.uint64(0x2545F4914F6CDD1D)
-_WORD = r"[^\x20\x09-\x0D]+"
+#: Text of one block, and text of the corpus for each range of n-grams (a range is totalled by one task).
+BLOCK_BYTES, RANGE_BYTES = 16 << 20, 16 << 20
 #: Occurrences that both models add to every word, and to every pair of words.
 ADDED, ADDED_PAIRS = 0.1, 1.0
 
@@ -40,28 +42,144 @@ def _ngrams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return row[first], values[first].view(np.int64), np.diff(np.append(first, len(values)))
 
 
-def document_ngrams(texts: DataFrame) -> DataFrame:
-    """Occurrences of every n-gram in each text: ``key``, ``target``, ``ngram`` and ``n``."""
+def _text_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``_ngrams`` of all rows of a text column."""
+    data, bounds = wordhash.text_bytes(texts)
+    found = [(np.zeros(0, np.int64),) * 3]
+    for first, last in wordhash.chunks(bounds):
+        part = bounds[first : last + 1]
+        row, ngram, n = _ngrams(data[part[0] : part[-1]], part - part[0])
+        found.append((first + row, ngram, n))
+    row, ngram, n = map(np.concatenate, zip(*found))
+    return row, ngram.view(np.uint64), n
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """64-bit numbers as all their first bytes, all their second bytes and so on, which compress well."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(column: pa.ChunkedArray) -> list[np.ndarray]:
+    """Numbers written by ``_pack``, for each row."""
+    parts = [np.frombuffer(packed, np.uint8).reshape(8, -1) for packed in column.to_pylist()]
+    return [np.ascontiguousarray(part.T).view(np.uint64).ravel() for part in parts]
+
+
+def text_blocks(texts: DataFrame) -> DataFrame:
+    """Gather neighbouring rows into blocks of about ``BLOCK_BYTES`` of text.
+
+    ``texts`` has ``doc_id``, ``text`` and ``target``.  Returns a row per
+    block: ``block`` (its number), ``n_bytes`` and ``rows`` (a compressed Arrow
+    stream).  Store the result before using it more than once, since a second
+    run may gather other rows.
+    """
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, held, size = TaskContext.get().partitionId() << 32, [], 0
+
+        def block() -> pa.RecordBatch:
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, held[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                for rows in held:
+                    stream.write_batch(rows)
+            columns = [pa.array([number]), pa.array([size]), pa.array([sink.getvalue().to_pybytes()])]
+            return pa.RecordBatch.from_arrays(columns, ["block", "n_bytes", "rows"])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, bounds = wordhash.text_bytes(batch.column("text"))
+            _, bounds = wordhash.text_bytes(batch.column("text"))
             for first, last in wordhash.chunks(bounds):
-                part = bounds[first : last + 1]
-                row, ngram, n = _ngrams(data[part[0] : part[-1]], part - part[0])
-                at = pa.array(first + row)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("key").take(at), batch.column("target").take(at), pa.array(ngram), pa.array(n)],
-                    ["key", "target", "ngram", "n"],
-                )
+                held.append(batch.slice(first, last - first))
+                size += int(bounds[last] - bounds[first])
+                if size >= BLOCK_BYTES:
+                    yield block()
+                    number, held, size = number + 1, [], 0
+        if held:
+            yield block()
+
+    return texts.select("doc_id", "text", "target").mapInArrow(gather, "block bigint, n_bytes bigint, rows binary")
+
 
-    return texts.select("key", "target", "text").mapInArrow(count, "key bigint, target int, ngram bigint, n bigint")
+def _block_rows(rows: bytes) -> pa.Table:
+    return pa.ipc.open_stream(rows).read_all().combine_chunks()
 
 
-def text_losses(ngrams: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add each text's bits per word in the target model and in the background model.
+def block_ngrams(blocks: DataFrame, range_bits: int) -> DataFrame:
+    """Occurrences of each block's n-grams, in all its texts and in those of the target.
+
+    One row per block and range of n-grams; ``hashes`` (ascending), ``n`` and
+    ``n_target`` are packed.
+    """
 
-    ``texts`` has the ``key`` of the n-grams and ``n_tokens``.
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, rows in zip(batch.column("block").to_pylist(), batch.column("rows")):
+                texts = _block_rows(rows.as_py())
+                row, ngram, n = _text_ngrams(_one_array(texts, "text"))
+                target = np.asarray(texts["target"])[row]
+                hashes, place = np.unique(ngram, return_inverse=True)
+                sums = [np.bincount(place, w, len(hashes)).astype(np.uint64) for w in (n, n * target)]
+                ranges = (hashes >> np.uint64(63 - range_bits) >> np.uint64(1)).astype(np.int64)
+                first = np.flatnonzero(np.diff(ranges, prepend=-1))
+                for a, b in zip(first, np.append(first[1:], len(hashes))):
+                    packed = [pa.array([_pack(x[a:b])]) for x in (hashes, *sums)]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(ranges[a : a + 1]), pa.array([number]), *packed],
+                        ["range", "block", "hashes", "n", "n_target"],
+                    )
+
+    return blocks.select("block", "rows").mapInArrow(
+        count, "range bigint, block bigint, hashes binary, n binary, n_target binary"
+    )
+
+
+def _one_array(table: pa.Table, name: str) -> pa.Array:
+    return pa.concat_arrays(table[name].chunks)
+
+
+def total_ngrams(counted: DataFrame) -> DataFrame:
+    """What the whole corpus has of each block's n-grams, in the order of ``block_ngrams``.
+
+    A range of n-grams is one group.  It has one entry per n-gram and block,
+    however often the block's texts hold it.  One row of each range also has
+    the range's number of different words (``vocabulary``) and of their
+    occurrences (``size`` and ``target_size``).
+    """
+
+    def add_up(table: pa.Table) -> pa.Table:
+        parts = _unpack(table["hashes"])
+        hashes, place = np.unique(np.concatenate(parts), return_inverse=True)
+        sums = [
+            np.bincount(place, np.concatenate(_unpack(table[name])), len(hashes)).astype(np.uint64)
+            for name in ("n", "n_target")
+        ]
+        words = (hashes & np.uint64(1)) == 1
+        ends = np.cumsum([len(part) for part in parts])[:-1]
+        once = np.arange(len(parts)) == 0
+        return pa.table(
+            {
+                "block": table["block"],
+                "range": table["range"],
+                **{
+                    name: pa.array([_pack(x) for x in np.split(total[place], ends)], pa.binary())
+                    for name, total in zip(("background", "in_target"), sums)
+                },
+                "vocabulary": pa.array(once * int(words.sum())),
+                "size": pa.array(once * int(sums[0][words].sum())),
+                "target_size": pa.array(once * int(sums[1][words].sum())),
+            }
+        )
+
+    return counted.groupBy("range").applyInArrow(
+        add_up,
+        "block bigint, range bigint, background binary, in_target binary, "
+        "vocabulary bigint, size bigint, target_size bigint",
+    )
+
+
+def text_losses(texts: DataFrame) -> DataFrame:
+    """Each text's bits per word in the target model and in the background model.
+
+    ``texts`` has ``doc_id``, ``text`` and ``target`` (1 or 0).
 
     Each model predicts a word by how often it occurs, and again by how often
     it follows the word before it; a prediction's loss is the mean of both.
@@ -71,37 +189,54 @@ def text_losses(ngrams: DataFrame, texts: DataFrame) -> DataFrame:
     scores like any other; a row that repeats a text is another text.  The
     background's counts are scaled to the target's size, so that both models
     are smoothed alike.
+
+    Blocks of texts send each of their n-grams once, and get its totals back.
     """
-    counts = ngrams.groupBy("ngram").agg(
-        F.sum("n").alias("background"), F.sum(F.col("n") * F.col("target")).alias("in_target")
-    )
-    word = F.col("ngram").bitwiseAND(1) == 1
-    size, target_size, vocabulary = (
-        counts.where(word)
-        .agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("background", "in_target")], F.count(F.lit(1)))
-        .first()
-    )
+    scratch = Scratch(texts.sparkSession, "language-model")
+    blocks = scratch.save(text_blocks(texts))
+    n_bytes = blocks.agg(F.sum("n_bytes")).first()[0] or 0
+    totals = scratch.save(total_ngrams(block_ngrams(blocks, (n_bytes // RANGE_BYTES).bit_length())))
+    vocabulary, size, target_size = totals.agg(
+        *[F.coalesce(F.sum(c), F.lit(0)) for c in ("vocabulary", "size", "target_size")]
+    ).first()
     scale = target_size / size if size else 0.0
 
-    def bits(others: Column) -> Column:
-        """What an n-gram adds to the loss, but for the models' size: as a prediction, and as what stands before one."""
-        single = F.log2(others + ADDED_PAIRS * vocabulary) - F.log2(others + ADDED)
-        return F.sum(F.col("n") * F.when(word, single).otherwise(-F.log2(others + ADDED_PAIRS)))
+    def score(block: pa.Table, found: pa.Table) -> pa.Table:
+        rows = _block_rows(block["rows"][0].as_py())
+        row, ngram, n = _text_ngrams(_one_array(rows, "text"))
+        place = np.unique(ngram, return_inverse=True)[1]
+        word = (ngram & np.uint64(1)) == 1
+        words = np.bincount(row[word], n[word], len(rows))
+        target = np.asarray(rows["target"])
+        found = found.sort_by("range")
 
-    def loss(name: str, others_size: Column) -> Column:
-        whole = F.log2(others_size + ADDED * vocabulary)
-        return ((F.col(name) / F.col("words") + whole) / 2).alias(name)
+        def loss(name: str, own: np.ndarray, scale: float, size: int) -> pa.Array:
+            """Mean bits per word, with the ``own`` share of a text's words taken out."""
+            if not len(row):
+                return pa.nulls(len(rows), pa.float64())
+            others = (np.concatenate(_unpack(found[name]))[place].astype(np.int64) - n * own[row]) * scale
+            bits = -np.log2(others + np.where(word, ADDED, ADDED_PAIRS))
+            # A word also stands before the next one.
+            bits[word] += np.log2(others[word] + ADDED_PAIRS * vocabulary)
+            whole = np.log2((size - words * own) * scale + ADDED * vocabulary)
+            mean = np.bincount(row, n * bits, len(rows)) / np.maximum(words, 1)
+            return pa.array((mean + whole) / 2, mask=words == 0)
 
-    sums = ngrams.join(counts, "ngram").groupBy(F.col("key").alias("scored")).agg(
-        bits(F.col("in_target") - F.col("n") * F.col("target")).alias("target_loss"),
-        bits((F.col("background") - F.col("n")) * scale).alias("background_loss"),
-        F.sum(F.when(word, F.col("n"))).alias("words"),
-        F.max("target").alias("target"),
-    )
-    return texts.join(sums, F.col("key") == F.col("scored"), "left").select(
-        *texts.columns,
-        loss("target_loss", target_size - F.col("n_tokens") * F.col("target")),
-        loss("background_loss", (size - F.col("n_tokens")) * scale),
+        return pa.table(
+            {
+                "doc_id": rows["doc_id"],
+                "n_tokens": pa.array(words.astype(np.int64)),
+                "target_loss": loss("in_target", target, 1.0, target_size),
+                "background_loss": loss("background", np.ones_like(target), scale, size),
+            }
+        )
+
+    sent = totals.select("block", "range", "background", "in_target")
+    return (
+        blocks.select("block", "rows")
+        .groupBy("block")
+        .cogroup(sent.groupBy("block"))
+        .applyInArrow(score, "doc_id bigint, n_tokens bigint, target_loss double, background_loss double")
     )
 
 
@@ -110,8 +245,7 @@ def score_by_difference(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     The target corpus is the documents labelled with ``quality`` 1, without
     those held out for testing; the background is all documents.  Words count
-    as they are written.  The counts stay in tables that grow with the corpus
-    and are joined to the n-grams of each document.
+    as they are written.  The counts stay in tables that grow with the corpus.
 
     Returns, per row of ``docs``: ``doc_id``, ``n_tokens`` (words),
     ``target_loss`` and ``background_loss`` (mean bits per word) and
@@ -120,11 +254,8 @@ def score_by_difference(docs: DataFrame, labels: DataFrame) -> DataFrame:
     null losses.
     """
     target = labels.where("quality = 1 and doc_id is not null").where(~held_out()).select("doc_id").distinct()
-    # Rows with the same id and text have the same losses, so they can share a key.
-    keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
-    marked = keyed.join(small_side(target.select("doc_id", F.lit(1).alias("target")), 16), "doc_id", "left")
-    ngrams = document_ngrams(marked.withColumn("target", F.coalesce("target", F.lit(0))))
-    n_tokens = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("bigint")
-    scored = text_losses(ngrams, keyed.select("doc_id", "key", n_tokens.alias("n_tokens")))
-    difference = (F.col("target_loss") - F.col("background_loss")).alias("loss_difference")
-    return scored.select("doc_id", "n_tokens", "target_loss", "background_loss", difference)
+    marked = docs.select("doc_id", "text").join(
+        small_side(target.select("doc_id", F.lit(1).alias("target")), 16), "doc_id", "left"
+    )
+    scored = text_losses(marked.withColumn("target", F.coalesce("target", F.lit(0))))
+    return scored.withColumn("loss_difference", F.col("target_loss") - F.col("background_loss"))
