@@ -17,7 +17,7 @@ from countyscope.llm.scratch import Scratch, small_side
 #: Follows the last word of a text.
 _END = np.uint64(0x2545F4914F6CDD1D)
 #: Text of one block, and text of the corpus for each range of n-grams (a range is totalled by one task).
-BLOCK_BYTES, RANGE_BYTES = 16 << 20, 16 << 20
+BLOCK_BYTES, RANGE_BYTES = 8 << 20, 8 << 20
 #: Occurrences that both models add to every word, and to every pair of words.
 ADDED, ADDED_PAIRS = 0.1, 1.0
 
