@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countyscope.functions.numbers import narrowed
-from countyscope.plans import audits, estimates, reports, staging, warehouse
+from countyscope.plans import affordability, audits, estimates, reports, staging, warehouse
 from countyscope.plans.conforming import publish_conforming
 from countyscope.plans.refresh import read_warehouse, refresh
 from countyscope.plans.warehouse import Warehouse
@@ -574,9 +574,30 @@ def county_people_affected(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def county_mortgage_payment_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How house prices and the monthly payments on them have moved in each county."""
+    p = Pipeline(spark, source_dir)
+    return affordability.mortgage_payment_index(p.county_index, p.national)
+
+
 # Estimates -----------------------------------------------------------------
 
 
+def region_homelessness_and_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Homeless people per resident of each region, against what its house prices suggest.
+
+    The line behind the expected rates, with its standard error and the number
+    of regions fitted, is stored as the source's table ``region_price_line``.
+    """
+    p = Pipeline(spark, source_dir)
+    population = reports.latest_population(p.raw.places)
+    rates = affordability.region_rates(p.counts, p.raw.crosswalk, population, p.county_index)
+    rates = store.materialize(rates, "region-rates")
+    root = f"{store.source_root(spark, source_dir)}/reports/region_price_line"
+    line = spark.read.parquet(store.write_table(affordability.price_line(rates), root))
+    return affordability.expected_rates(rates, line)
+
+
 def housing_health_panel_regression(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether mental health and sleep worsen in a county as its house prices rise."""
     p = Pipeline(spark, source_dir)
