@@ -7,7 +7,9 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -482,3 +484,17 @@ def test_empty_tables(spark, empty):
         line_crf.score_quality(empty, line_crf.train(empty, labels)),
     ):
         assert found.count() == 0
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffled() -> set[Path]:
+        return {file for folder in folders for file in Path(folder).rglob("shuffle_*.data")}
+
+    before = shuffled()
+    Scratch(spark, "shuffled").save(spark.range(10_000).repartition(4, "id"))
+    until = time.monotonic() + 20
+    while left := shuffled() - before:
+        assert time.monotonic() < until, left
+        time.sleep(0.1)
