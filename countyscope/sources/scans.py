@@ -39,6 +39,20 @@ def _first_record(spark: SparkSession, file: str, encoding: str) -> tuple[str, .
     return tuple(name.removeprefix("\ufeff") for name in record)
 
 
+def _one_line_records(spark: SparkSession, path: str) -> set[str]:
+    """Files under ``path`` in which every record stands on one line.
+
+    A line with an odd number of quotes opens or closes a field that holds a
+    line break.  Lines of white space alone count as well, since only a scan of
+    whole files returns them as records.
+    """
+    lines = spark.read.text(path).select("value", F.input_file_name().alias("file"))
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    spread = (quotes % 2 == 1) | F.col("value").rlike(r"^[\x00-\x20]+$")
+    files = lines.groupBy("file").agg(F.max(spread).alias("spread")).where("not spread")
+    return {unquote(row["file"]) for row in files.collect()}
+
+
 def read_csv_by_header(
     spark: SparkSession,
     path: str,
@@ -51,7 +65,8 @@ def read_csv_by_header(
     whose columns come in different orders would be mixed up.  Here the
     headers are read first, one record per file; then all files of one layout
     are scanned together, once, for the requested columns alone.  Quoted line
-    breaks stay inside their field.
+    breaks stay inside their field: a file that has any is read by one task,
+    while all others are split, however large they are.
 
     ``columns`` are header texts, or a mapping from header text to the name
     of the output column.  Empty and missing fields read as null; spaces
@@ -62,20 +77,21 @@ def read_csv_by_header(
     files = [unquote(file) for file in spark.read.text(path).inputFiles()]
     with ThreadPoolExecutor(max_workers=16) as pool:
         headers = list(pool.map(lambda file: _first_record(spark, file, encoding), files))
-    layouts: dict[tuple[str, ...], list[str]] = defaultdict(list)
+    split = _one_line_records(spark, path)
+    layouts: dict[tuple[tuple[str, ...], bool], list[str]] = defaultdict(list)
     for file, header in zip(files, headers):
         missing = [c for c in names if c not in header]
         if header and missing:
             raise ValueError(f"CSV header lacks column {missing[0]!r}: {file}")
         if header:
-            layouts[header].append(file)
+            layouts[header, file not in split].append(file)
 
     out = spark.createDataFrame([], T.StructType([T.StructField(name, T.StringType()) for name in names.values()]))
-    for header, same in layouts.items():
+    for (header, whole), same in layouts.items():
         rows = (
             spark.read.schema(T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(header))]))
             .option("header", True)
-            .option("multiLine", True)
+            .option("multiLine", whole)
             .option("escape", '"')
             .option("encoding", encoding)
             .option("maxColumns", max(20480, 2 * len(header)))

@@ -6,6 +6,7 @@ import gzip
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from countyscope.sources.scans import read_cp1252_csv, read_csv_by_header, read_series_json
 from countyscope.sources.workbook import read_workbooks
@@ -121,3 +122,20 @@ def test_csv_files_are_scanned_once_per_layout(spark, scratch):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan csv") == 2 and "ReadSchema: struct<_c0:string>" in plan
     assert sorted(r["b"] for r in found.collect()) == ["1", "2", "2", "2"]
+
+
+@pytest.mark.parametrize("quoted", ["plain, text", "broken\nline"])
+def test_large_csv_files_are_split(spark, scratch, quoted):
+    """Made-up rows in one file of many splits; only a line break in a field keeps it whole."""
+    rows = [(str(k), quoted if k == 700 else f'say "{k}", é') for k in range(2000)]
+    text = "".join('{},"{}"\n'.format(k, name.replace('"', '""')) for k, name in [("code", "name"), *rows])
+    write(f"{scratch}/large file.csv", text.encode("latin-1"))
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = read_csv_by_header(spark, scratch, ["code", "name"], "ISO-8859-1")
+        largest = max(df.groupBy(F.spark_partition_id()).count().toPandas()["count"])
+        assert sorted(tuple(r) for r in df.collect()) == sorted(rows)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert largest == 2000 if "\n" in quoted else largest < 400
