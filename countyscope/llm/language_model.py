@@ -18,40 +18,60 @@ from countyscope.llm.scratch import Scratch, small_side
 _END = np.uint64(0x2545F4914F6CDD1D)
 #: Text of one block, and text of the corpus for each range of n-grams (a range is totalled by one task).
 BLOCK_BYTES, RANGE_BYTES = 8 << 20, 8 << 20
+#: Text that is hashed and scored at once, which bounds the memory of a block beside its n-grams.
+HASHED_BYTES = 1 << 19
 #: Occurrences that both models add to every word, and to every pair of words.
 ADDED, ADDED_PAIRS = 0.1, 1.0
 
 
-def _ngrams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, hash and occurrences of each text's words, and of its words with what follows them.
+def _text_hashes(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Runs of rows of a text column, with the row and hash of their words and of their words with what follows.
 
-    Hashes of single words are odd, those of pairs even.
+    Hashes of single words are odd, those of pairs even.  Rows count from the
+    first one of their run.
     """
-    hashes, _, _, word_bounds = wordhash.words(data, bounds, lower_case=False)
-    row = np.repeat(np.arange(len(bounds) - 1), np.diff(word_bounds))
-    following = np.append(hashes[1:], _END)[: len(hashes)]
-    following[word_bounds[1:][np.diff(word_bounds) > 0] - 1] = _END
-    pairs = wordhash.mix(hashes * np.uint64(0xD6E8FEB86659FD93) + following)
-    values = np.concatenate([hashes | np.uint64(1), pairs & ~np.uint64(1)])
-    row = np.concatenate([row, row])
+    data, bounds = wordhash.text_bytes(texts)
+    for first, last in wordhash.chunks(bounds, HASHED_BYTES):
+        part = bounds[first : last + 1]
+        hashes, _, _, word_bounds = wordhash.words(data[part[0] : part[-1]], part - part[0], lower_case=False)
+        row = np.repeat(np.arange(last - first, dtype=np.int32), np.diff(word_bounds))
+        following = np.append(hashes[1:], _END)[: len(hashes)]
+        following[word_bounds[1:][np.diff(word_bounds) > 0] - 1] = _END
+        pairs = wordhash.mix(hashes * np.uint64(0xD6E8FEB86659FD93) + following)
+        values = np.concatenate([hashes | np.uint64(1), pairs & ~np.uint64(1)])
+        yield first, last, np.concatenate([row, row]), values
+
+
+def _ngrams(row: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, hash and occurrences of each text's different n-grams."""
     order = np.lexsort((values, row))
     values, row = values[order], row[order]
     new = np.ones(len(values), dtype=bool)
     new[1:] = (values[1:] != values[:-1]) | (row[1:] != row[:-1])
     first = np.flatnonzero(new)
-    return row[first], values[first].view(np.int64), np.diff(np.append(first, len(values)))
+    return row[first], values[first], np.diff(np.append(first, len(values))).astype(np.int32)
 
 
-def _text_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``_ngrams`` of all rows of a text column."""
-    data, bounds = wordhash.text_bytes(texts)
-    found = [(np.zeros(0, np.int64),) * 3]
-    for first, last in wordhash.chunks(bounds):
-        part = bounds[first : last + 1]
-        row, ngram, n = _ngrams(data[part[0] : part[-1]], part - part[0])
-        found.append((first + row, ngram, n))
-    row, ngram, n = map(np.concatenate, zip(*found))
-    return row, ngram.view(np.uint64), n
+def _occurrences(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Different hashes, ascending, and how often each occurs; ``parts`` is emptied to free its memory."""
+    values = np.concatenate([np.zeros(0, np.uint64), *parts])
+    parts.clear()
+    values.sort()
+    first = np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])
+    return values[first], np.diff(np.append(first, len(values))).astype(np.uint64)
+
+
+def _count_ngrams(texts: pa.Array, target: np.ndarray) -> list[np.ndarray]:
+    """Hashes (ascending) of all texts' n-grams, and their occurrences in all texts and in those of the target."""
+    every, chosen = [], []
+    for first, _, row, values in _text_hashes(texts):
+        every.append(values)
+        chosen.append(values[target[first + row] == 1])
+    hashes, n = _occurrences(every)
+    in_target, times = _occurrences(chosen)
+    n_target = np.zeros(len(hashes), np.uint64)
+    n_target[np.searchsorted(hashes, in_target)] = times
+    return [hashes, n, n_target]
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -114,10 +134,7 @@ def block_ngrams(blocks: DataFrame, range_bits: int) -> DataFrame:
         for batch in batches:
             for number, rows in zip(batch.column("block").to_pylist(), batch.column("rows")):
                 texts = _block_rows(rows.as_py())
-                row, ngram, n = _text_ngrams(_one_array(texts, "text"))
-                target = np.asarray(texts["target"])[row]
-                hashes, place = np.unique(ngram, return_inverse=True)
-                sums = [np.bincount(place, w, len(hashes)).astype(np.uint64) for w in (n, n * target)]
+                hashes, *sums = _count_ngrams(_one_array(texts, "text"), np.asarray(texts["target"]))
                 ranges = (hashes >> np.uint64(63 - range_bits) >> np.uint64(1)).astype(np.int64)
                 first = np.flatnonzero(np.diff(ranges, prepend=-1))
                 for a, b in zip(first, np.append(first[1:], len(hashes))):
@@ -203,34 +220,43 @@ def text_losses(texts: DataFrame) -> DataFrame:
 
     def score(block: pa.Table, found: pa.Table) -> pa.Table:
         rows = _block_rows(block["rows"][0].as_py())
-        row, ngram, n = _text_ngrams(_one_array(rows, "text"))
-        place = np.unique(ngram, return_inverse=True)[1]
-        word = (ngram & np.uint64(1)) == 1
-        words = np.bincount(row[word], n[word], len(rows))
-        target = np.asarray(rows["target"])
-        found = found.sort_by("range")
-
-        def loss(name: str, own: np.ndarray, scale: float, size: int) -> pa.Array:
-            """Mean bits per word, with the ``own`` share of a text's words taken out."""
-            if not len(row):
-                return pa.nulls(len(rows), pa.float64())
-            others = (np.concatenate(_unpack(found[name]))[place].astype(np.int64) - n * own[row]) * scale
-            bits = -np.log2(others + np.where(word, ADDED, ADDED_PAIRS))
-            # A word also stands before the next one.
-            bits[word] += np.log2(others[word] + ADDED_PAIRS * vocabulary)
-            whole = np.log2((size - words * own) * scale + ADDED * vocabulary)
-            mean = np.bincount(row, n * bits, len(rows)) / np.maximum(words, 1)
-            return pa.array((mean + whole) / 2, mask=words == 0)
-
-        return pa.table(
-            {
-                "doc_id": rows["doc_id"],
-                "n_tokens": pa.array(words.astype(np.int64)),
-                "target_loss": loss("in_target", target, 1.0, target_size),
-                "background_loss": loss("background", np.ones_like(target), scale, size),
-            }
+        target, found = np.asarray(rows["target"]), found.sort_by("range")
+        parts = [(first, last, *_ngrams(*part)) for first, last, *part in _text_hashes(_one_array(rows, "text"))]
+        hashes, _ = _occurrences([ngram for *_, ngram, _ in parts])
+        in_target, background = (
+            np.concatenate([np.zeros(0, np.uint64), *_unpack(found[name])]) for name in ("in_target", "background")
         )
 
+        def losses(first: int, last: int, row: np.ndarray, ngram: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+            word = (ngram & np.uint64(1)) == 1
+            words = np.bincount(row[word], n[word], last - first)
+            place = np.searchsorted(hashes, ngram)
+
+            def loss(total: np.ndarray, own: np.ndarray, scale: float, size: int) -> pa.Array:
+                """Mean bits per word, with the ``own`` share of a text's words taken out."""
+                if not len(row):
+                    return pa.nulls(last - first, pa.float64())
+                others = (total[place].astype(np.int64) - n * own[row]) * scale
+                bits = -np.log2(others + np.where(word, ADDED, ADDED_PAIRS))
+                # A word also stands before the next one.
+                bits[word] += np.log2(others[word] + ADDED_PAIRS * vocabulary)
+                whole = np.log2((size - words * own) * scale + ADDED * vocabulary)
+                mean = np.bincount(row, n * bits, last - first) / np.maximum(words, 1)
+                return pa.array((mean + whole) / 2, mask=words == 0)
+
+            own = target[first:last]
+            return pa.RecordBatch.from_arrays(
+                [
+                    pa.array(words.astype(np.int64)),
+                    loss(in_target, own, 1.0, target_size),
+                    loss(background, np.ones_like(own), scale, size),
+                ],
+                ["n_tokens", "target_loss", "background_loss"],
+            )
+
+        scored = pa.Table.from_batches([losses(*part) for part in parts])
+        return scored.add_column(0, "doc_id", rows["doc_id"])
+
     sent = totals.select("block", "range", "background", "in_target")
     return (
         blocks.select("block", "rows")

@@ -8,10 +8,12 @@ import os
 import random
 import re
 import time
+import tracemalloc
 import zlib
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -458,6 +460,34 @@ def test_language_model_losses_match_a_plain_version(spark, rows):
             assert r["target_loss"] is None and r["loss_difference"] is None
 
 
+def test_counting_ngrams_takes_little_memory():
+    """Numbers of made-up texts stay within 14 bytes for each byte of text."""
+
+    class Here:
+        """Runs a step on its own rows, in this process."""
+
+        def select(self, *names):
+            return self
+
+        def mapInArrow(self, step, schema):
+            return list(step(iter(self.batches)))
+
+    words = np.random.default_rng(3).integers(0, 200_000, (4000, 300))
+    texts = pa.table({"text": [" ".join(map(str, row)) for row in words], "target": np.arange(4000) % 2})
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, texts.schema) as stream:
+        stream.write_table(texts)
+    Here.batches = [pa.RecordBatch.from_pydict({"block": [0], "rows": [sink.getvalue().to_pybytes()]})]
+    tracemalloc.start()
+    try:
+        counted = language_model.block_ngrams(Here(), 3)
+        _, most = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(counted) == 8
+    assert most < 14 * texts.nbytes
+
+
 def test_language_models_tell_words_apart(spark):
     """Made-up texts that differ in one accent, in digits, in script or in the order of long words only."""
     kinds = [("caf\u00e9", "caf\u00e1"), ("1999", "2024"), ("\u043c\u0438\u0440", "\u043c\u0443\u0440"), ("northern lights", "lights northern")]
