@@ -186,6 +186,29 @@ def test_shared_passages_are_marked_to_their_ends(spark):
         assert r["kept_by"] == ([r["doc_id"] - 1] if r["doc_id"] % 2 else [])
 
 
+def test_paragraphs_are_looked_up_without_sorting_them(spark, monkeypatch):
+    plans, save = [], Scratch.save
+
+    def noted(self, df):
+        if {"doc_id", "start"} <= set(df.columns):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return save(self, df)
+
+    monkeypatch.setattr(Scratch, "save", noted)
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        text = prose(random.Random(8), 60)
+        found = repeated_passages.find_repeats(spark.createDataFrame([(1, text), (2, text)], "doc_id bigint, text string"))
+        assert {r["doc_id"]: (r["n_repeated"], r["n_removed"]) for r in found.collect()} == {1: (60, 0), 2: (60, 60)}
+    finally:
+        spark.conf.set(name, before)
+    joins = [plan for plan in plans if "Join" in plan]
+    assert len(joins) >= repeated_passages.BANDING.bands
+    assert all("SortMergeJoin" not in plan for plan in joins)
+
+
 def test_statistics_match_plain_counts(docs, rows):
     def count(text):
         text = text or ""
