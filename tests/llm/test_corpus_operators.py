@@ -209,6 +209,46 @@ def test_paragraphs_are_looked_up_without_sorting_them(spark, monkeypatch):
     assert all("SortMergeJoin" not in plan for plan in joins)
 
 
+def test_paragraphs_that_collide_within_their_text_are_left_alone(spark, monkeypatch):
+    compared, sets_of = [], repeated_passages._sets_of
+
+    def noted(docs, members):
+        compared.extend(r["doc_id"] for r in members.collect())
+        return sets_of(docs, members)
+
+    monkeypatch.setattr(repeated_passages, "_sets_of", noted)
+    texts = [(k, " ".join(f"{k}x{n}" for n in range(400))) for k in range(20)]
+    # Two more texts share a passage, but for one word.
+    passage = [f"w{n}" for n in range(200)]
+    texts += [(20, " ".join(passage)), (21, " ".join([*passage[:90], "new", *passage[91:]]))]
+    found = repeated_passages.find_repeats(spark.createDataFrame(texts, "doc_id bigint, text string")).collect()
+    assert {r["doc_id"]: r["n_repeated"] for r in found if r["n_repeated"]} == {20: 200, 21: 200}
+    assert compared and set(compared) <= {20, 21}
+
+
+def test_paragraphs_lead_out_through_others_of_their_text():
+    rng = np.random.default_rng(4)
+    for _ in range(50):
+        row = np.sort(rng.integers(0, 12, 60))
+        keys = rng.integers(0, 400, (60, repeated_passages.BANDING.bands)).astype(np.uint64)
+        shared = np.unique(rng.integers(0, 400, 5)).astype(np.uint64)
+        equal = [(a, b) for a in range(60) for b in range(a) if set(keys[a]) & set(keys[b])]
+        root = union_find(60, [(a, b) for a, b in equal if row[a] == row[b]])
+        out = {k for a, b in equal if row[a] != row[b] for k in (a, b)} | {k for k in range(60) if set(keys[k]) & set(shared)}
+        want = [root[k] in {root[x] for x in out} for k in range(60)]
+        assert repeated_passages._leading_out(row, keys, shared).tolist() == want
+
+
+def test_passages_are_found_across_blocks_and_ranges(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "BLOCK_PARAGRAPHS", 1)
+    monkeypatch.setattr(repeated_passages, "RANGE_KEYS", 20)
+    passage = " ".join(f"w{n}" for n in range(60))
+    texts = [(k, f"{passage if k % 3 == 0 else ''} " + " ".join(f"{k}x{n}" for n in range(50))) for k in range(30)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string").repartition(4)
+    found = repeated_passages.find_repeats(docs).collect()
+    assert {r["doc_id"]: r["n_repeated"] for r in found} == {k: 60 * (k % 3 == 0) for k in range(30)}
+
+
 def test_statistics_match_plain_counts(docs, rows):
     def count(text):
         text = text or ""
